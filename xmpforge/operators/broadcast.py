@@ -1,0 +1,28 @@
+"""Size-checked broadcast joins."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Rows of a dimension table that may still be broadcast to every executor.
+# A tag row is well under 200 bytes, so this bounds the broadcast near 200 MB.
+DEFAULT_BROADCAST_ROWS = 1_000_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows, so its cost is bounded even
+    when the table is huge.
+    """
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast when its size is proven small.
+
+    Otherwise the join stays a shuffle join; AQE's skew handling then splits
+    partitions of hot keys on the other side.
+    """
+    return F.broadcast(df) if fits_broadcast(df, max_rows) else df
