@@ -33,6 +33,7 @@ def local_session(app_name: str = "xmpforge", cores: int | str = "*",
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
+    ship_package(spark)
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
     return spark
@@ -61,3 +62,24 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared folder."""
     return df.checkpoint(eager=True)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in the session's Python workers.
+
+    Jobs that run Python in tasks (sidecar parsing, diffs) need the package
+    on every executor. ``spark-submit --py-files`` does that on a cluster;
+    this helper does the same for a running session, once per context.
+    """
+    import shutil
+    import tempfile
+
+    sc = spark.sparkContext
+    if getattr(sc, "_xmpforge_shipped", False):
+        return
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = tempfile.mkdtemp(prefix="xmpforge-pyfiles-")
+    archive = shutil.make_archive(os.path.join(out, "xmpforge"), "zip",
+                                  root_dir=os.path.dirname(pkg_dir), base_dir="xmpforge")
+    sc.addPyFile(archive)
+    sc._xmpforge_shipped = True
