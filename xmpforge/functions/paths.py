@@ -19,7 +19,7 @@ def sidecar_path(sidecar: Column, original: Column) -> Column:
 
 def parent_directory(path: Column) -> Column:
     """The path with its last '/' and everything after it removed ('' if none)."""
-    return F.regexp_replace(path, r"/[^/]*$", "")
+    return F.when(path.contains("/"), F.regexp_replace(path, r"/[^/]*$", "")).otherwise(F.lit(""))
 
 
 def rebase_path(path: Column, prefix: str) -> Column:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from xmpforge.functions import paths
+from xmpforge.operators.records import SELECTED_ASSETS_CTE
 from xmpforge.operators.selection import select_assets
 
 PREVIEW_PREFIX = "/preview"
@@ -133,3 +134,77 @@ def count_targets(records: DataFrame, store: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("paths"),
         F.count(F.when(wanted & F.col("found").isNotNull(), 1)).alias("existing"),
         F.count(F.when(wanted & F.col("found").isNull(), 1)).alias("absent"))
+
+
+# --- reference SQL (DuckDB dialect), used to test the jobs above ---------------------
+
+_WANTED = ", wanted AS (SELECT DISTINCT SourceFile AS path FROM records WHERE SourceFile <> '')\n"
+
+
+def _with_records(body: str, wanted: bool = False) -> str:
+    return "WITH " + SELECTED_ASSETS_CTE + (_WANTED if wanted else "") + body
+
+
+DISTINCT_SIDECAR_PATHS_SQL = _with_records("SELECT DISTINCT SourceFile AS path FROM records")
+
+SHARED_SIDECAR_PATHS_SQL = _with_records("""
+SELECT SourceFile AS path, count(*) AS records, list_sort(list(id)) AS assets
+FROM records GROUP BY SourceFile HAVING count(*) >= 2
+""")
+
+EXISTING_SIDECARS_SQL = _with_records(
+    "SELECT w.path, f.size FROM wanted w JOIN sidecar_file f ON f.path = w.path", wanted=True)
+
+ABSENT_SIDECARS_SQL = _with_records(
+    "SELECT path FROM wanted w WHERE NOT EXISTS (SELECT 1 FROM sidecar_file f WHERE f.path = w.path)",
+    wanted=True)
+
+PAIR_SIDECARS_SQL = _with_records("""
+SELECT r.SourceFile, f.path IS NOT NULL AS existed, f.size
+FROM records r LEFT JOIN sidecar_file f ON f.path = r.SourceFile WHERE r.SourceFile <> ''
+""")
+
+WORKING_SET_SQL = _with_records("""
+SELECT w.path, coalesce(f.content, ''::BLOB) AS content, f.path IS NOT NULL AS existed
+FROM wanted w LEFT JOIN sidecar_file f ON f.path = w.path
+""", wanted=True)
+
+DIRECTORIES_TO_CREATE_SQL = _with_records("""
+SELECT DISTINCT CASE WHEN contains(path, '/') THEN regexp_replace(path, '/[^/]*$', '') ELSE '' END AS dir
+FROM wanted w WHERE NOT EXISTS (SELECT 1 FROM sidecar_file f WHERE f.path = w.path)
+""", wanted=True)
+
+ORPHAN_SIDECARS_SQL = _with_records("""
+SELECT path, size, modifiedAt FROM sidecar_file f
+WHERE NOT EXISTS (SELECT 1 FROM records r WHERE r.SourceFile = f.path)
+""")
+
+TRASHED_ASSET_SIDECARS_SQL = _with_records("""
+SELECT f.path, a.id, a.deletedAt, f.size
+FROM asset a JOIN sidecar_file f ON f.path = coalesce(a.sidecarPath, a.originalPath || '.xmp')
+WHERE a.deletedAt IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM records r WHERE r.SourceFile = f.path)
+""")
+
+RESTORE_MISSING_SIDECARS_SQL = _with_records("""
+SELECT r.id, r.sidecarPath AS path FROM records r
+WHERE r.sidecarPath <> ''
+  AND NOT EXISTS (SELECT 1 FROM sidecar_file f WHERE f.path = r.sidecarPath)
+""")
+
+COUNT_TARGETS_SQL = _with_records("""
+SELECT (SELECT count(*) FROM records) AS records,
+       (SELECT count(DISTINCT SourceFile) FROM records) AS paths,
+       (SELECT count(*) FROM wanted w WHERE EXISTS (SELECT 1 FROM sidecar_file f WHERE f.path = w.path))
+         AS existing,
+       (SELECT count(*) FROM wanted w WHERE NOT EXISTS (SELECT 1 FROM sidecar_file f WHERE f.path = w.path))
+         AS absent
+""", wanted=True)
+
+PREVIEW_PATHS_SQL = _with_records("SELECT path, '/preview' || path AS preview_path FROM wanted",
+                                  wanted=True)
+
+SAMPLE_PREVIEW_SQL = _with_records("""
+SELECT CAST(row_number() OVER (ORDER BY preview_path) AS INTEGER) AS rank, preview_path
+FROM (SELECT '/preview' || path AS preview_path FROM wanted ORDER BY preview_path LIMIT 3)
+""", wanted=True)

@@ -185,3 +185,85 @@ def export_stats_per_owner(catalog: Catalog) -> DataFrame:
         n(rec & (F.col("GPSLatitude").isNotNull() | F.col("GPSLongitude").isNotNull()))
         .alias("with_gps"),
         n(rec & F.col("TagsList").isNotNull()).alias("with_tags"))
+
+
+# --- reference SQL (DuckDB dialect), used to test the jobs above ---------------------
+# The views are the catalog tables under their own names. Capture times are
+# left out: they are checked against the time-zone rules directly.
+
+SELECTED_ASSETS_CTE = """
+sel AS (
+  SELECT id, ownerId, originalPath, sidecarPath FROM asset
+  WHERE deletedAt IS NULL AND originalPath NOT IN ('', '*')
+),
+tl AS (
+  SELECT ta.assetsId AS id, list_sort(list(t.value)) AS TagsList
+  FROM tag_asset ta JOIN tag t ON ta.tagsId = t.id
+  WHERE t.value IS NOT NULL GROUP BY ta.assetsId
+),
+rec AS (
+  SELECT s.id, s.ownerId, s.sidecarPath,
+         coalesce(s.sidecarPath, s.originalPath || '.xmp') AS SourceFile,
+         nullif(e.description, '') AS Description, e.dateTimeOriginal,
+         e.latitude AS GPSLatitude, e.longitude AS GPSLongitude, e.rating AS Rating, tl.TagsList,
+         (nullif(e.description, '') IS NOT NULL OR e.dateTimeOriginal IS NOT NULL
+          OR e.latitude IS NOT NULL OR e.longitude IS NOT NULL OR e.rating IS NOT NULL
+          OR tl.TagsList IS NOT NULL) AS has_payload
+  FROM sel s LEFT JOIN asset_exif e ON e.assetId = s.id LEFT JOIN tl ON tl.id = s.id
+),
+records AS (SELECT * FROM rec WHERE has_payload)
+"""
+
+LIVE_ASSETS_SQL = """
+SELECT id, originalPath, sidecarPath, sidecarPath IS NOT NULL AS known FROM asset
+WHERE deletedAt IS NULL AND originalPath NOT IN ('', '*')
+"""
+
+SIDECAR_PATHS_SQL = """
+SELECT id, coalesce(sidecarPath, originalPath || '.xmp') AS SourceFile FROM asset
+WHERE deletedAt IS NULL AND originalPath NOT IN ('', '*')
+"""
+
+CLEAN_DESCRIPTIONS_SQL = "SELECT assetId, nullif(description, '') AS description FROM asset_exif"
+
+RECORDS_WITHOUT_PAYLOAD_SQL = ("WITH " + SELECTED_ASSETS_CTE
+                               + "SELECT id, SourceFile FROM rec WHERE NOT has_payload")
+
+GPS_OUT_OF_RANGE_SQL = """
+SELECT * FROM (
+  SELECT assetId, latitude, longitude,
+         concat_ws(',',
+           CASE WHEN latitude IS NOT NULL AND (latitude < -90 OR latitude > 90)
+                THEN 'latitude_range' END,
+           CASE WHEN longitude IS NOT NULL AND (longitude < -180 OR longitude > 180)
+                THEN 'longitude_range' END,
+           CASE WHEN (latitude IS NULL) <> (longitude IS NULL) THEN 'half_missing' END
+         ) AS problems
+  FROM asset_exif) WHERE problems <> ''
+"""
+
+_GPS_TEXT = """
+CASE WHEN {x} IS NOT NULL THEN
+  CAST(round(abs({x}) * 6e9)::BIGINT // 6000000000 AS VARCHAR) || ',' ||
+  CAST((round(abs({x}) * 6e9)::BIGINT % 6000000000) // 100000000 AS VARCHAR) || '.' ||
+  coalesce(nullif(rtrim(lpad(CAST(round(abs({x}) * 6e9)::BIGINT % 100000000 AS VARCHAR), 8, '0'),
+                        '0'), ''), '0') ||
+  CASE WHEN {x} >= 0 THEN '{pos}' ELSE '{neg}' END
+END"""
+
+XMP_GPS_SQL = ("WITH " + SELECTED_ASSETS_CTE
+               + "SELECT SourceFile, "
+               + _GPS_TEXT.format(x="GPSLatitude", pos="N", neg="S") + " AS GPSLatitude, "
+               + _GPS_TEXT.format(x="GPSLongitude", pos="E", neg="W") + " AS GPSLongitude "
+               + "FROM records WHERE GPSLatitude IS NOT NULL OR GPSLongitude IS NOT NULL")
+
+EXPORT_STATS_PER_OWNER_SQL = ("WITH " + SELECTED_ASSETS_CTE + """
+SELECT ownerId, count(*) AS assets,
+       count(*) FILTER (WHERE has_payload) AS records,
+       count(*) FILTER (WHERE sidecarPath IS NOT NULL) AS known,
+       count(*) FILTER (WHERE has_payload AND dateTimeOriginal IS NOT NULL) AS with_date,
+       count(*) FILTER (WHERE has_payload AND (GPSLatitude IS NOT NULL OR GPSLongitude IS NOT NULL))
+         AS with_gps,
+       count(*) FILTER (WHERE has_payload AND TagsList IS NOT NULL) AS with_tags
+FROM rec GROUP BY ownerId
+""")

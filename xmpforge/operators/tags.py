@@ -221,3 +221,77 @@ def tag_path_mismatch(tag: DataFrame) -> DataFrame:
                      F.lit("prefix")))
     return (joined.withColumn("problem", problem).filter(F.col("problem").isNotNull())
             .select("id", "value", "parentId", "problem"))
+
+
+# --- reference SQL (DuckDB dialect), used to test the jobs above ---------------------
+
+_LIVE = ("sel AS (SELECT id FROM asset WHERE deletedAt IS NULL "
+         "AND originalPath NOT IN ('', '*'))")
+
+ASSET_TAG_VALUES_SQL = f"""
+WITH {_LIVE}
+SELECT s.id, t.value FROM sel s
+LEFT JOIN tag_asset ta ON ta.assetsId = s.id LEFT JOIN tag t ON t.id = ta.tagsId
+"""
+
+TAG_LISTS_SQL = f"""
+WITH {_LIVE}
+SELECT ta.assetsId AS id, list_sort(list(t.value)) AS TagsList
+FROM tag_asset ta JOIN tag t ON t.id = ta.tagsId JOIN sel s ON s.id = ta.assetsId
+WHERE t.value IS NOT NULL GROUP BY ta.assetsId
+"""
+
+REPEATED_TAG_VALUES_SQL = f"""
+WITH {_LIVE}
+SELECT ta.assetsId AS id, t.value, CAST(count(*) AS INTEGER) AS times
+FROM tag_asset ta JOIN tag t ON t.id = ta.tagsId JOIN sel s ON s.id = ta.assetsId
+WHERE t.value IS NOT NULL GROUP BY ta.assetsId, t.value HAVING count(*) >= 2
+"""
+
+DANGLING_TAG_LINKS_SQL = """
+SELECT * FROM (
+  SELECT ta.assetsId, ta.tagsId,
+         CASE WHEN t.id IS NULL AND a.id IS NULL THEN 'both'
+              WHEN t.id IS NULL THEN 'tag' WHEN a.id IS NULL THEN 'asset' END AS missing
+  FROM tag_asset ta LEFT JOIN tag t ON t.id = ta.tagsId LEFT JOIN asset a ON a.id = ta.assetsId)
+WHERE missing IS NOT NULL
+"""
+
+TAG_USAGE_SQL = f"""
+WITH {_LIVE},
+c AS (SELECT ta.tagsId, count(DISTINCT ta.assetsId) AS n
+      FROM tag_asset ta JOIN sel s ON s.id = ta.assetsId GROUP BY ta.tagsId)
+SELECT t.id, t.value, coalesce(c.n, 0) AS assets FROM tag t LEFT JOIN c ON c.tagsId = t.id
+"""
+
+TOP_TAGS_SQL = f"""
+WITH {_LIVE},
+u AS (SELECT t.value, count(DISTINCT ta.assetsId) AS assets
+      FROM tag_asset ta JOIN tag t ON t.id = ta.tagsId JOIN sel s ON s.id = ta.assetsId
+      WHERE t.value IS NOT NULL GROUP BY t.value)
+SELECT CAST(row_number() OVER (ORDER BY assets DESC, value) AS INTEGER) AS rank, value, assets
+FROM u ORDER BY assets DESC, value LIMIT 10
+"""
+
+TAG_PATH_MISMATCH_SQL = """
+SELECT * FROM (
+  SELECT t.id, t.value, t.parentId,
+         CASE WHEN t.parentId IS NOT NULL AND p.id IS NULL THEN 'missing_parent'
+              WHEN t.parentId IS NULL AND contains(t.value, '/') THEN 'no_parent'
+              WHEN p.id IS NOT NULL AND t.value IS DISTINCT FROM
+                   p.value || '/' || regexp_extract(t.value, '[^/]*$') THEN 'prefix' END AS problem
+  FROM tag t LEFT JOIN tag p ON p.id = t.parentId WHERE t.value IS NOT NULL)
+WHERE problem IS NOT NULL
+"""
+
+TAG_ANCESTRY_SQL = """
+WITH RECURSIVE chain(id, ancestorId, depth, seen) AS (
+  SELECT e.id, e.parentId, 1, [e.parentId]
+  FROM tag e JOIN tag p ON p.id = e.parentId
+  UNION ALL
+  SELECT c.id, e.parentId, c.depth + 1, list_append(c.seen, e.parentId)
+  FROM chain c JOIN tag e ON e.id = c.ancestorId JOIN tag p ON p.id = e.parentId
+  WHERE NOT list_contains(c.seen, e.parentId)
+)
+SELECT id, ancestorId, CAST(min(depth) AS INTEGER) AS depth FROM chain GROUP BY id, ancestorId
+"""

@@ -152,3 +152,35 @@ def late_audit_events(audit: DataFrame, threshold_seconds: int = 3600) -> DataFr
     return (audit.dropDuplicates(["id"])
             .filter(micros > F.lit(threshold_seconds * 1_000_000))
             .select("id", "assetId", "createdAt", "loggedAt", delay.alias("delay_seconds")))
+
+
+# --- reference SQL (DuckDB dialect) over the whole log, used to test the jobs above -------
+
+LATE_AUDIT_EVENTS_SQL = """
+SELECT DISTINCT id, assetId, createdAt, loggedAt,
+       CAST(trunc((epoch_us(loggedAt) - epoch_us(createdAt)) / 1000000) AS BIGINT) AS delay_seconds
+FROM asset_audit WHERE epoch_us(loggedAt) - epoch_us(createdAt) > 3600000000
+"""
+
+STREAM_LATEST_ASSET_STATE_SQL = """
+WITH ev AS (SELECT DISTINCT id, assetId, action, createdAt FROM asset_audit),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY assetId ORDER BY createdAt DESC, id DESC) AS rn,
+         count(*) OVER (PARTITION BY assetId) AS events
+  FROM ev)
+SELECT assetId, action, createdAt, events FROM ranked WHERE rn = 1
+"""
+
+AUDIT_EVENTS_PER_DAY_SQL = """
+SELECT DATE '1970-01-01' + CAST(floor(epoch_us(createdAt) / 86400000000) AS INTEGER) AS day,
+       action, count(DISTINCT id) AS events
+FROM asset_audit GROUP BY 1, 2
+"""
+
+STREAM_REEXPORT_QUEUE_SQL = ("WITH latest AS (" + STREAM_LATEST_ASSET_STATE_SQL + """)
+SELECT a.id, coalesce(a.sidecarPath, a.originalPath || '.xmp') AS SourceFile,
+       l.createdAt AS changedAt
+FROM latest l JOIN asset a ON a.id = l.assetId
+WHERE l.action IN ('CREATE', 'UPDATE') AND l.createdAt >= TIMESTAMPTZ '2026-10-01 00:00:00+00'
+  AND a.deletedAt IS NULL AND a.originalPath NOT IN ('', '*')
+""")
