@@ -63,7 +63,9 @@ def test_resolvable_zones(spark):
     df = spark.createDataFrame([(z,) for z in ["UTC", "utc", "Europe/berlin", "EST5EDT", "Local",
                                                "Mars/Olympus_Mons", "UTC+14", "UTC+15", "UTC-12",
                                                "UTC+5:60", "UTC+05:30", "UTC+123"]], "z string")
-    got = dict(df.select("z", times.zone_resolvable(F.col("z")).alias("ok")).collect())
+    resolved = times.resolve_zones(df, "z", "named")
+    got = dict(resolved.select("z", times.zone_resolvable(F.col("z"), F.col("named"))
+                               .alias("ok")).collect())
     assert got == {"UTC": True, "utc": True, "Europe/berlin": True, "EST5EDT": True,
                    "Local": False, "Mars/Olympus_Mons": False, "UTC+14": True, "UTC+15": False,
                    "UTC-12": True, "UTC+5:60": False, "UTC+05:30": True, "UTC+123": False}

@@ -11,7 +11,7 @@ from __future__ import annotations
 import functools
 import zoneinfo
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MICROS_PER_MINUTE = 60_000_000
@@ -35,53 +35,61 @@ def zone_names() -> tuple[str, ...]:
                         if z not in _NOT_JVM_ZONES))
 
 
-def _zone_lookup() -> Column:
-    pairs = []
-    for name in zone_names():
-        pairs += [F.lit(name.lower()), F.lit(name)]
-    return F.create_map(*pairs)
+def zone_table(spark: SparkSession) -> DataFrame:
+    """``(zone_key, zone_name)``: lower-case lookup key and canonical zone name.
+
+    One row per zone of the tz database (about 600), so it is always safe
+    to broadcast.
+    """
+    return spark.createDataFrame([(n.lower(), n) for n in zone_names()],
+                                 "zone_key string, zone_name string")
 
 
-def named_zone(zone: Column) -> Column:
-    """The canonical IANA spelling of a zone name matched ignoring case, else null.
+def resolve_zones(df: DataFrame, zone_col: str = "timeZone", out: str = "zone_name") -> DataFrame:
+    """Add ``out``: the canonical name of the zone named in ``zone_col``, ignoring case.
 
-    No trimming: ' Europe/Paris' does not resolve.
+    Null when the text names no zone of the tz database. No trimming:
+    ' Europe/Paris' does not resolve. A broadcast hash join, so each row
+    costs one hash lookup.
     """
-    return F.try_element_at(_zone_lookup(), F.lower(zone))
+    zones = F.broadcast(zone_table(df.sparkSession).withColumnRenamed("zone_name", out))
+    keyed = df.withColumn("zone_key", F.lower(F.col(zone_col)))
+    return keyed.join(zones, "zone_key", "left").drop("zone_key")
 
 
 def fixed_zone_minutes(zone: Column) -> Column:
     """Offset in minutes of a 'UTC', 'UTC+h', 'UTC-h:mm' zone, else null."""
-    m = F.regexp_extract(zone, FIXED_ZONE_PATTERN, 0) != ""
-    sign = F.when(F.regexp_extract(zone, FIXED_ZONE_PATTERN, 1) == "-", -1).otherwise(1)
-    hours = F.regexp_extract(zone, FIXED_ZONE_PATTERN, 2).try_cast("int")
-    mins = F.coalesce(
-        F.regexp_extract(zone, FIXED_ZONE_PATTERN, 4).try_cast("int"),
-        F.lit(0))
+    parts = F.split(F.substring(zone, 5, 8), ":")
+    hours = parts.getItem(0).try_cast("int")
+    mins = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("int"), F.lit(0))
+    sign = F.when(F.substring(zone, 4, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    # The pattern is only tried on texts that start with 'UTC'.
     return (F.when(zone == "UTC", F.lit(0))
-            .when(m & (hours <= MAX_FIXED_HOURS), sign * (hours * 60 + mins)))
+            .when(zone.startswith("UTC") & zone.rlike(FIXED_ZONE_PATTERN)
+                  & (hours <= MAX_FIXED_HOURS), sign * (hours * 60 + mins)))
 
 
-def zone_resolvable(zone: Column) -> Column:
-    """True when the zone text resolves to a zone, false otherwise (null stays null)."""
+def zone_resolvable(zone: Column, named: Column) -> Column:
+    """True when the zone text resolves to a zone, false otherwise (null stays null).
+
+    ``named`` is the canonical zone name added by :func:`resolve_zones`.
+    """
     return F.when(zone.isNull(), F.lit(None).cast("boolean")).otherwise(
-        fixed_zone_minutes(zone).isNotNull() | named_zone(zone).isNotNull())
+        fixed_zone_minutes(zone).isNotNull() | named.isNotNull())
 
 
-def utc_offset_minutes(ts: Column, zone: Column) -> Column:
+def utc_offset_minutes(ts: Column, zone: Column, named: Column) -> Column:
     """Local minus UTC wall clock at instant ``ts`` in ``zone``, in whole minutes.
 
+    ``named`` is the canonical zone name added by :func:`resolve_zones`.
     Truncated toward zero, so the seconds of old local-mean-time offsets are
     dropped (+00:09:21 gives 9). Null when the instant is null or the zone
     does not resolve.
     """
     fixed = fixed_zone_minutes(zone)
-    named = named_zone(zone)
     shifted = F.unix_micros(F.from_utc_timestamp(ts, named))
     named_minutes = ((shifted - F.unix_micros(ts)) / F.lit(MICROS_PER_MINUTE)).cast("long")
-    return (F.when(ts.isNull(), F.lit(None).cast("int"))
-            .when(fixed.isNotNull(), fixed)
-            .otherwise(named_minutes.cast("int")))
+    return F.when(ts.isNotNull(), F.coalesce(fixed, named_minutes.cast("int")))
 
 
 def format_offset(minutes: Column) -> Column:

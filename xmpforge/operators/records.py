@@ -41,29 +41,50 @@ def has_payload() -> Column:
     return cond
 
 
-def with_offset(exif: DataFrame, name: str = "offset_minutes") -> DataFrame:
+def with_offset(exif: DataFrame, name: str = "offset_minutes", ts: str = "dateTimeOriginal",
+                zone: str = "timeZone") -> DataFrame:
     """Add the capture's UTC offset in minutes as a column.
 
-    Computed once in its own projection: later expressions read the column,
-    so the zone lookup is not repeated inside each derived field.
+    The zone text is resolved with a broadcast join against the zone table,
+    and the offset is computed once in its own projection: later expressions
+    read the column instead of repeating the work.
     """
-    return exif.withColumn(name, times.utc_offset_minutes(F.col("dateTimeOriginal"),
-                                                          F.col("timeZone")))
+    resolved = times.resolve_zones(exif, zone, "zone_name")
+    return resolved.withColumn(name, times.utc_offset_minutes(
+        F.col(ts), F.col(zone), F.col("zone_name"))).drop("zone_name")
 
 
-def exif_fields(exif: DataFrame) -> DataFrame:
-    """EXIF row of an asset with its derived offset and exported capture time."""
+# Raw EXIF columns under names that cannot collide with the record's field
+# names (column names are matched ignoring case).
+_RAW_EXIF = {"description": "x_description", "dateTimeOriginal": "x_taken",
+             "timeZone": "x_zone", "latitude": "x_latitude", "longitude": "x_longitude",
+             "rating": "x_rating"}
+
+
+def _raw_exif(exif: DataFrame, key: str) -> DataFrame:
+    return exif.select(F.col("assetId").alias(key),
+                       *[F.col(c).alias(a) for c, a in _RAW_EXIF.items()])
+
+
+def _record_fields(rows: DataFrame) -> DataFrame:
+    """Record fields from raw EXIF columns (``_RAW_EXIF`` names) joined to their asset."""
     offset = F.col("offset_minutes")
-    return with_offset(exif.select("assetId", "description", "dateTimeOriginal", "timeZone",
-                                   "latitude", "longitude", "rating")).select(
-        "assetId",
-        text.clean_description(F.col("description")).alias("Description"),
-        text.clean_description(F.col("description")).alias("ImageDescription"),
-        times.datetime_original(F.col("dateTimeOriginal"), offset).alias("DateTimeOriginal"),
+    taken = F.col("x_taken")
+    return with_offset(rows, ts="x_taken", zone="x_zone").select(
+        "*",
+        text.clean_description(F.col("x_description")).alias("Description"),
+        text.clean_description(F.col("x_description")).alias("ImageDescription"),
+        times.datetime_original(taken, offset).alias("DateTimeOriginal"),
         times.format_offset(offset).alias(OFFSET_FIELD),
-        F.col("latitude").alias("GPSLatitude"),
-        F.col("longitude").alias("GPSLongitude"),
-        F.col("rating").alias("Rating"))
+        F.col("x_latitude").alias("GPSLatitude"),
+        F.col("x_longitude").alias("GPSLongitude"),
+        F.col("x_rating").alias("Rating"))
+
+
+def exif_fields(exif: DataFrame) -> DataFrame:
+    """EXIF row of an asset with its derived offset and exported capture time."""
+    return _record_fields(_raw_exif(exif, "assetId")).select(
+        "assetId", *[field(n) for n in RECORD_FIELDS[1:8]])
 
 
 def export_rows(catalog: Catalog, target: str = "all",
@@ -71,17 +92,26 @@ def export_rows(catalog: Catalog, target: str = "all",
     """Every selected asset with its record fields, before empty records are dropped.
 
     Columns: ``id``, ``ownerId``, ``sidecarPath``, the nine record fields and
-    ``has_payload``.
+    ``has_payload``. The three inputs meet in joins on the asset id; the
+    per-row formatting runs after the joins, on the shuffled partitions and
+    only for selected assets.
     """
     assets = select_assets(catalog.asset, target, condition).select(
         "id", "ownerId", "originalPath", "sidecarPath")
     tags = collect_tag_lists(catalog.tag_asset, catalog.tag).withColumnRenamed("assetsId", "id")
-    exif = exif_fields(catalog.asset_exif).withColumnRenamed("assetId", "id")
-    joined = assets.join(exif, "id", "left").join(tags, "id", "left")
+    exif = _raw_exif(catalog.asset_exif, "id")
+    joined = _record_fields(assets.join(exif, "id", "left").join(tags, "id", "left"))
+    # Payload presence is decided on the raw columns: a capture time is
+    # exported exactly when the instant is set. Filters on it then push down
+    # without dragging the formatting expressions along.
+    payload = (F.col("x_taken").isNotNull() | F.col("x_latitude").isNotNull()
+               | F.col("x_longitude").isNotNull() | F.col("x_rating").isNotNull()
+               | F.col("TagsList").isNotNull()
+               | (F.col("x_description").isNotNull() & (F.col("x_description") != "")))
     return joined.select(
         "id", "ownerId", "sidecarPath",
         paths.sidecar_path(F.col("sidecarPath"), F.col("originalPath")).alias("SourceFile"),
-        *[field(n) for n in RECORD_FIELDS[1:]]).withColumn("has_payload", has_payload())
+        *[field(n) for n in RECORD_FIELDS[1:]], payload.alias("has_payload"))
 
 
 def export_records(catalog: Catalog, target: str = "all",
@@ -117,8 +147,9 @@ def clean_descriptions(asset_exif: DataFrame) -> DataFrame:
 
 def unresolvable_time_zones(asset_exif: DataFrame) -> DataFrame:
     """``(assetId, timeZone)`` for zone texts that name no zone."""
-    return (asset_exif.filter(F.col("timeZone").isNotNull()
-                              & ~times.zone_resolvable(F.col("timeZone")))
+    resolved = times.resolve_zones(asset_exif.filter(F.col("timeZone").isNotNull())
+                                   .select("assetId", "timeZone"))
+    return (resolved.filter(~times.zone_resolvable(F.col("timeZone"), F.col("zone_name")))
             .select("assetId", "timeZone"))
 
 

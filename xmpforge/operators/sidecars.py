@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 from xmpforge.functions import gps, times
 from xmpforge.functions.xmp_reader import read_sidecar
 from xmpforge.functions.xmp_writer import render_document
+from xmpforge.operators.partitioning import spread_for_tasks
 from xmpforge.operators.records import field
 
 FIELD_NAMES = ("Description", "ImageDescription", "DateTimeOriginal", "DateCreated",
@@ -72,7 +73,7 @@ def parse_store(sidecar_file: DataFrame) -> DataFrame:
     """
     src = sidecar_file.select("path", "size", F.sha2("content", 256).alias("content_sha"),
                               "content")
-    return src.mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return spread_for_tasks(src).mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def extract_sidecar_fields(sidecar_file: DataFrame) -> DataFrame:
@@ -101,14 +102,17 @@ RECORD_VALUE_FIELDS = ("Description", "ImageDescription", "DateTimeOriginal",
                        "GPSLatitude", "GPSLongitude", "Rating", "TagsList")
 
 
-def path_winners(records: DataFrame, order: Column) -> DataFrame:
-    """One record per non-empty sidecar path: the one with the greatest ``order``.
+def path_winners(records: DataFrame, order: Column, keep_empty: bool = False) -> DataFrame:
+    """One record per sidecar path: the one with the greatest ``order``.
 
-    ``max_by`` aggregates partially before the shuffle, so a path shared by
-    many records costs one row per task.
+    The empty path is left out unless ``keep_empty`` (a plan reports it as
+    an error). ``max_by`` aggregates partially before the shuffle, so a path
+    shared by many records costs one row per task.
     """
     rec = struct_of_record()
-    return (records.filter(F.col("SourceFile") != "")
+    if not keep_empty:
+        records = records.filter(F.col("SourceFile") != "")
+    return (records
             .groupBy(F.col("SourceFile").alias("path"))
             .agg(F.max_by(rec, order).alias("w"))
             .select("path", *[F.col(f"w.{n}").alias(f"w_{n}") for n in RECORD_VALUE_FIELDS]))
@@ -266,4 +270,4 @@ def diff_lines(pairs: DataFrame) -> DataFrame:
     the task that holds it. File headers are left out, as in a plan report.
     """
     schema = "path string, line_no int, line string"
-    return pairs.select("path", "old", "new").mapInArrow(_diff_batches, schema)
+    return spread_for_tasks(pairs.select("path", "old", "new")).mapInArrow(_diff_batches, schema)

@@ -49,11 +49,6 @@ def write_manifest_jsonl(records: DataFrame, out_dir: str) -> DataFrame:
     return lines
 
 
-def shard_of(path_col) -> F.Column:
-    """A shard in ``0..shards-1`` that depends on the sidecar path alone."""
-    return F.pmod(F.xxhash64(path_col), F.lit(MANIFEST_SHARDS)).cast("int")
-
-
 def manifest_arrays(records: DataFrame, shards: int = MANIFEST_SHARDS) -> DataFrame:
     """``(shard, json)``: one JSON array document per non-empty shard.
 
