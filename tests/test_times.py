@@ -50,8 +50,8 @@ def test_exported_capture_time(spark, session_zone):
     try:
         df = records.with_offset(_frame(spark)).select(
             "assetId",
-            times.datetime_original(F.col("dateTimeOriginal"), F.col("offset_minutes")).alias("d"),
-            times.format_offset(F.col("offset_minutes")).alias("o"))
+            times.datetime_original("dateTimeOriginal", "offset_minutes").alias("d"),
+            times.format_offset("offset_minutes").alias("o"))
         got = {r["assetId"]: (r["d"], r["o"]) for r in df.collect()}
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
@@ -64,8 +64,7 @@ def test_resolvable_zones(spark):
                                                "Mars/Olympus_Mons", "UTC+14", "UTC+15", "UTC-12",
                                                "UTC+5:60", "UTC+05:30", "UTC+123"]], "z string")
     resolved = times.resolve_zones(df, "z", "named")
-    got = dict(resolved.select("z", times.zone_resolvable(F.col("z"), F.col("named"))
-                               .alias("ok")).collect())
+    got = dict(resolved.select("z", times.zone_resolvable("z", "named").alias("ok")).collect())
     assert got == {"UTC": True, "utc": True, "Europe/berlin": True, "EST5EDT": True,
                    "Local": False, "Mars/Olympus_Mons": False, "UTC+14": True, "UTC+15": False,
                    "UTC-12": True, "UTC+5:60": False, "UTC+05:30": True, "UTC+123": False}
@@ -74,5 +73,5 @@ def test_resolvable_zones(spark):
 def test_xmp_date(spark):
     df = spark.createDataFrame([("1900:01:01 01:01:00.000+01:00",), ("2020:01:01 12:00:00.000",)],
                                "d string")
-    got = [r[0] for r in df.select(times.xmp_date(F.col("d"))).collect()]
+    got = [r[0] for r in df.select(times.xmp_date("d")).collect()]
     assert got == ["1900-01-01T01:01:00.000+01:00", "2020-01-01T12:00:00.000"]

@@ -5,27 +5,29 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from xmpforge.functions.sqltext import ident
 
-def clean_description(description: Column) -> Column:
+
+def clean_description_sql(description: str) -> str:
     """Exactly '' becomes null; blanks, padding and line breaks are kept."""
-    return F.nullif(description, F.lit(""))
+    return f"nullif({description}, '')"
 
 
-def xml_text(value: Column) -> Column:
+def xml_text_sql(value: str) -> str:
     """Escape text for XML element content.
 
     '&', '<' and '>' become entities, and a carriage return becomes a character
     reference so a parser does not fold it into a line feed.
     """
-    v = F.replace(value, F.lit("&"), F.lit("&amp;"))
-    v = F.replace(v, F.lit("<"), F.lit("&lt;"))
-    v = F.replace(v, F.lit(">"), F.lit("&gt;"))
-    return F.replace(v, F.lit("\r"), F.lit("&#xD;"))
+    return (f"replace(replace(replace(replace({value}, '&', '&amp;'), '<', '&lt;'), "
+            f"'>', '&gt;'), '\\r', '&#xD;')")
 
 
-def xml_attr(value: Column) -> Column:
+def xml_attr_sql(value: str) -> str:
     """Escape text for a single-quoted XML attribute value."""
-    v = xml_text(value)
-    v = F.replace(v, F.lit("'"), F.lit("&apos;"))
-    v = F.replace(v, F.lit("\t"), F.lit("&#x9;"))
-    return F.replace(v, F.lit("\n"), F.lit("&#xA;"))
+    return (f"replace(replace(replace({xml_text_sql(value)}, '\\'', '&apos;'), "
+            f"'\\t', '&#x9;'), '\\n', '&#xA;')")
+
+
+def clean_description(description: str) -> Column:
+    return F.expr(clean_description_sql(ident(description)))

@@ -4,6 +4,9 @@ All arithmetic is on epoch microseconds and calendar dates, so results never
 depend on the session time zone. Named zones go through the JVM's time-zone
 rules (``from_utc_timestamp``), which carry daylight saving and historical
 offsets; fixed ``UTC+h[:mm]`` forms are computed arithmetically.
+
+Expressions are built as SQL text (the ``*_sql`` functions take SQL
+expressions, usually quoted column names) and wrapped with ``F.expr``.
 """
 
 from __future__ import annotations
@@ -14,6 +17,8 @@ import zoneinfo
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from xmpforge.functions.sqltext import ident, lit
+
 MICROS_PER_MINUTE = 60_000_000
 MICROS_PER_DAY = 86_400_000_000
 
@@ -57,28 +62,26 @@ def resolve_zones(df: DataFrame, zone_col: str = "timeZone", out: str = "zone_na
     return keyed.join(zones, "zone_key", "left").drop("zone_key")
 
 
-def fixed_zone_minutes(zone: Column) -> Column:
+def fixed_zone_minutes_sql(zone: str) -> str:
     """Offset in minutes of a 'UTC', 'UTC+h', 'UTC-h:mm' zone, else null."""
-    parts = F.split(F.substring(zone, 5, 8), ":")
-    hours = parts.getItem(0).try_cast("int")
-    mins = F.coalesce(F.try_element_at(parts, F.lit(2)).try_cast("int"), F.lit(0))
-    sign = F.when(F.substring(zone, 4, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
+    parts = f"split(substring({zone}, 5, 8), ':')"
+    hours = f"try_cast({parts}[0] AS INT)"
+    mins = f"coalesce(try_cast(try_element_at({parts}, 2) AS INT), 0)"
     # The pattern is only tried on texts that start with 'UTC'.
-    return (F.when(zone == "UTC", F.lit(0))
-            .when(zone.startswith("UTC") & zone.rlike(FIXED_ZONE_PATTERN)
-                  & (hours <= MAX_FIXED_HOURS), sign * (hours * 60 + mins)))
-
+    return (f"CASE WHEN {zone} = 'UTC' THEN 0 "
+            f"WHEN startswith({zone}, 'UTC') AND {zone} RLIKE {lit(FIXED_ZONE_PATTERN)} "
+            f"AND {hours} <= {MAX_FIXED_HOURS} "
+            f"THEN (CASE WHEN substring({zone}, 4, 1) = '-' THEN -1 ELSE 1 END) "
+            f"* ({hours} * 60 + {mins}) END")
 
-def zone_resolvable(zone: Column, named: Column) -> Column:
-    """True when the zone text resolves to a zone, false otherwise (null stays null).
 
-    ``named`` is the canonical zone name added by :func:`resolve_zones`.
-    """
-    return F.when(zone.isNull(), F.lit(None).cast("boolean")).otherwise(
-        fixed_zone_minutes(zone).isNotNull() | named.isNotNull())
+def zone_resolvable_sql(zone: str, named: str) -> str:
+    """True when the zone text resolves; ``named`` is the :func:`resolve_zones` column."""
+    return (f"CASE WHEN {zone} IS NULL THEN NULL "
+            f"ELSE ({fixed_zone_minutes_sql(zone)}) IS NOT NULL OR {named} IS NOT NULL END")
 
 
-def utc_offset_minutes(ts: Column, zone: Column, named: Column) -> Column:
+def utc_offset_minutes_sql(ts: str, zone: str, named: str) -> str:
     """Local minus UTC wall clock at instant ``ts`` in ``zone``, in whole minutes.
 
     ``named`` is the canonical zone name added by :func:`resolve_zones`.
@@ -86,57 +89,83 @@ def utc_offset_minutes(ts: Column, zone: Column, named: Column) -> Column:
     dropped (+00:09:21 gives 9). Null when the instant is null or the zone
     does not resolve.
     """
-    fixed = fixed_zone_minutes(zone)
-    shifted = F.unix_micros(F.from_utc_timestamp(ts, named))
-    named_minutes = ((shifted - F.unix_micros(ts)) / F.lit(MICROS_PER_MINUTE)).cast("long")
-    return F.when(ts.isNotNull(), F.coalesce(fixed, named_minutes.cast("int")))
+    named_minutes = (f"CAST(CAST((unix_micros(from_utc_timestamp({ts}, {named})) "
+                     f"- unix_micros({ts})) / {MICROS_PER_MINUTE}.0D AS BIGINT) AS INT)")
+    return (f"CASE WHEN {ts} IS NOT NULL "
+            f"THEN coalesce({fixed_zone_minutes_sql(zone)}, {named_minutes}) END")
 
 
-def format_offset(minutes: Column) -> Column:
+def format_offset_sql(minutes: str) -> str:
     """'HH:MM' of the absolute value, prefixed by '-' when negative, never by '+'."""
-    a = F.abs(minutes)
-    text = F.concat(F.lpad((a / 60).cast("int").cast("string"), 2, "0"), F.lit(":"),
-                    F.lpad((a % 60).cast("string"), 2, "0"))
-    return F.when(minutes.isNull(), F.lit(None).cast("string")).otherwise(
-        F.concat(F.when(minutes < 0, F.lit("-")).otherwise(F.lit("")), text))
+    return (f"CASE WHEN {minutes} IS NOT NULL THEN concat("
+            f"CASE WHEN {minutes} < 0 THEN '-' ELSE '' END, "
+            f"lpad(CAST(abs({minutes}) DIV 60 AS STRING), 2, '0'), ':', "
+            f"lpad(CAST(abs({minutes}) % 60 AS STRING), 2, '0')) END")
 
 
-def format_wall_clock(local_micros: Column) -> Column:
+def format_wall_clock_sql(local_micros: str) -> str:
     """'yyyy:MM:dd HH:mm:ss.SSS' of epoch micros read as a UTC wall clock.
 
     Built from the calendar date and integer parts, so it never depends on
     the session time zone; microseconds are truncated to milliseconds.
     """
-    of_day = F.pmod(local_micros, F.lit(MICROS_PER_DAY))
-    days = ((local_micros - of_day) / F.lit(MICROS_PER_DAY)).cast("int")
-    date_text = F.regexp_replace(F.date_from_unix_date(days).cast("string"), "-", ":")
+    x = local_micros
+    of_day = f"pmod({x}, {MICROS_PER_DAY})"
+    days = f"CAST(({x} - {of_day}) DIV {MICROS_PER_DAY} AS INT)"
 
-    def part(div: int, mod: int, width: int = 2) -> Column:
-        v = F.floor(of_day / F.lit(div)) % mod
-        return F.lpad(v.cast("string"), width, "0")
+    def part(div: int, mod: int, width: int = 2) -> str:
+        return f"lpad(CAST(({of_day} DIV {div}) % {mod} AS STRING), {width}, '0')"
 
-    return F.concat(date_text, F.lit(" "), part(3_600_000_000, 24), F.lit(":"),
-                    part(60_000_000, 60), F.lit(":"), part(1_000_000, 60), F.lit("."),
-                    part(1_000, 1_000, 3))
+    return (f"concat(replace(CAST(date_from_unix_date({days}) AS STRING), '-', ':'), ' ', "
+            f"{part(3_600_000_000, 24)}, ':', {part(60_000_000, 60)}, ':', "
+            f"{part(1_000_000, 60)}, '.', {part(1_000, 1_000, 3)})")
 
 
-def local_time_text(ts: Column, offset_minutes: Column) -> Column:
+def local_time_sql(ts: str, offset_minutes: str) -> str:
     """Local wall-clock text of an instant shifted by an offset (0 when null)."""
-    local = F.unix_micros(ts) + F.coalesce(offset_minutes, F.lit(0)).cast("long") * MICROS_PER_MINUTE
-    return F.when(ts.isNotNull(), format_wall_clock(local))
+    local = (f"(unix_micros({ts}) + CAST(coalesce({offset_minutes}, 0) AS BIGINT) "
+             f"* {MICROS_PER_MINUTE})")
+    return f"CASE WHEN {ts} IS NOT NULL THEN {format_wall_clock_sql(local)} END"
 
 
-def datetime_original(ts: Column, offset_minutes: Column) -> Column:
+def datetime_original_sql(ts: str, offset_minutes: str) -> str:
     """Exported capture time: local wall clock plus '+HH:MM' / '-HH:MM'.
 
     A zero or unknown offset adds no suffix; a null instant gives null.
     """
-    suffix = (F.when(offset_minutes > 0, F.concat(F.lit("+"), format_offset(offset_minutes)))
-              .when(offset_minutes < 0, format_offset(offset_minutes))
-              .otherwise(F.lit("")))
-    return F.when(ts.isNotNull(), F.concat(local_time_text(ts, offset_minutes), suffix))
+    m = offset_minutes
+    fmt = format_offset_sql(m)
+    suffix = f"CASE WHEN {m} > 0 THEN concat('+', {fmt}) WHEN {m} < 0 THEN {fmt} ELSE '' END"
+    return f"CASE WHEN {ts} IS NOT NULL THEN concat({local_time_sql(ts, m)}, {suffix}) END"
 
 
-def xmp_date(text: Column) -> Column:
+def xmp_date_sql(text: str) -> str:
     """'yyyy:MM:dd HH:mm:ss...' to the XMP form 'yyyy-MM-ddTHH:mm:ss...', suffix kept."""
-    return F.regexp_replace(text, r"^([0-9]{4}):([0-9]{2}):([0-9]{2}) ", "$1-$2-$3T")
+    return (f"regexp_replace({text}, {lit('^([0-9]{4}):([0-9]{2}):([0-9]{2}) ')}, "
+            f"{lit('$1-$2-$3T')})")
+
+
+# --- Column forms over column names ---------------------------------------------
+
+def utc_offset_minutes(ts: str, zone: str, named: str) -> Column:
+    return F.expr(utc_offset_minutes_sql(ident(ts), ident(zone), ident(named)))
+
+
+def zone_resolvable(zone: str, named: str) -> Column:
+    return F.expr(zone_resolvable_sql(ident(zone), ident(named)))
+
+
+def format_offset(minutes: str) -> Column:
+    return F.expr(format_offset_sql(ident(minutes)))
+
+
+def local_time_text(ts: str, offset_minutes: str) -> Column:
+    return F.expr(local_time_sql(ident(ts), ident(offset_minutes)))
+
+
+def datetime_original(ts: str, offset_minutes: str) -> Column:
+    return F.expr(datetime_original_sql(ident(ts), ident(offset_minutes)))
+
+
+def xmp_date(text: str) -> Column:
+    return F.expr(xmp_date_sql(ident(text)))

@@ -2,16 +2,15 @@
 
 A document is one packet with a ``rdf:Description`` block per namespace that
 has values, in the order dc, digiKam, exif, photoshop, tiff, xmp, followed by
-the foreign properties a merge keeps. Every piece is a string expression, so
-rendering stays inside whole-stage code generation: no Python runs per row.
+the foreign properties a merge keeps. The whole document is one SQL string
+expression, so rendering stays inside whole-stage code generation: no Python
+runs per row.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
-from xmpforge.functions.text import xml_attr, xml_text
+from xmpforge.functions.sqltext import lit
+from xmpforge.functions.text import xml_attr_sql, xml_text_sql
 
 # x:xmptk written into new documents. Merged documents keep the toolkit name
 # of the stored file, so rewriting an unchanged file gives the same bytes.
@@ -21,6 +20,11 @@ TOOLKIT = "xmpforge 0.1"
 PACKET_BEGIN = "<?xpacket begin='\ufeff' id='W5M0MpCehiHzreSzNTczkc9d'?>\n"
 PACKET_END = "</rdf:RDF>\n</x:xmpmeta>\n<?xpacket end='w'?>\n"
 RDF_OPEN = "<rdf:RDF xmlns:rdf='http://www.w3.org/1999/02/22-rdf-syntax-ns#'>\n"
+META_OPEN = "<x:xmpmeta xmlns:x='adobe:ns:meta/' x:xmptk='"
+META_CLOSE = "'>\n"
+NL = "\n"
+LI_CLOSE = "</rdf:li>\n"
+BLOCK_CLOSE = " </rdf:Description>\n"
 
 # Namespace prefixes and URIs of the managed properties, in block order.
 NAMESPACES = (
@@ -34,61 +38,60 @@ NAMESPACES = (
 _URI = dict(NAMESPACES)
 
 
-def _block(prefix: str, body: Column) -> Column:
+def _block(prefix: str, body: str) -> str:
     """A namespace block around ``body`` (null when ``body`` is null)."""
-    head = (f"\n <rdf:Description rdf:about=''\n  xmlns:{prefix}='{_URI[prefix]}'>\n")
-    return F.concat(F.lit(head), body, F.lit(" </rdf:Description>\n"))
+    head = f"\n <rdf:Description rdf:about=''\n  xmlns:{prefix}='{_URI[prefix]}'>\n"
+    return f"concat({lit(head)}, {body}, {lit(BLOCK_CLOSE)})"
 
 
-def _simple(qname: str, value: Column) -> Column:
+def _simple(qname: str, value: str) -> str:
     """``  <qname>value</qname>\\n``, or '' when the value is null."""
-    return F.coalesce(
-        F.concat(F.lit(f"  <{qname}>"), xml_text(value), F.lit(f"</{qname}>\n")), F.lit(""))
+    return (f"coalesce(concat({lit(f'  <{qname}>')}, {xml_text_sql(value)}, "
+            f"{lit(f'</{qname}>' + NL)}), '')")
 
 
-def _alt(qname: str, default: Column, others: Column) -> Column:
+def _alt(qname: str, default: str, others: str) -> str:
     """An rdf:Alt property: the x-default item, then pre-rendered other languages."""
-    first = F.coalesce(F.concat(F.lit("    <rdf:li xml:lang='x-default'>"), xml_text(default),
-                                F.lit("</rdf:li>\n")), F.lit(""))
-    items = F.concat(first, F.coalesce(others, F.lit("")))
-    return F.when(default.isNotNull() | others.isNotNull(), F.concat(
-        F.lit(f"  <{qname}>\n   <rdf:Alt>\n"), items, F.lit(f"   </rdf:Alt>\n  </{qname}>\n")))
-
-
-def _seq(qname: str, items: Column) -> Column:
-    lis = F.array_join(F.transform(items, lambda v: F.concat(
-        F.lit("    <rdf:li>"), xml_text(v), F.lit("</rdf:li>\n"))), "")
-    return F.when(items.isNotNull(), F.concat(
-        F.lit(f"  <{qname}>\n   <rdf:Seq>\n"), lis, F.lit(f"   </rdf:Seq>\n  </{qname}>\n")))
-
-
-def _non_empty(text: Column) -> Column:
-    return F.when(text != "", text)
-
-
-def render_document(description: Column, image_description: Column, tags: Column,
-                    date_time_original: Column, latitude_text: Column,
-                    longitude_text: Column, date_created: Column, rating_text: Column,
-                    description_other: Column | None = None,
-                    image_description_other: Column | None = None,
-                    foreign_xml: Column | None = None,
-                    toolkit: Column | None = None) -> Column:
-    """The UTF-8 bytes of one XMP packet.
-
-    Date and GPS arguments are already in XMP text form. The optional
-    arguments carry what a merge keeps from the stored file: pre-rendered
-    ``rdf:li`` lines of other languages, a pre-rendered foreign block and the
-    stored toolkit name.
+    item_open = lit("    <rdf:li xml:lang='x-default'>")
+    first = (f"coalesce(concat({item_open}, {xml_text_sql(default)}, "
+             f"{lit(LI_CLOSE)}), '')")
+    opening = lit(f"  <{qname}>\n   <rdf:Alt>\n")
+    closing = lit(f"   </rdf:Alt>\n  </{qname}>\n")
+    return (f"CASE WHEN {default} IS NOT NULL OR {others} IS NOT NULL THEN "
+            f"concat({opening}, {first}, coalesce({others}, ''), {closing}) END")
+
+
+def _seq(qname: str, items: str) -> str:
+    lis = (f"array_join(transform({items}, v -> concat({lit('    <rdf:li>')}, "
+           f"{xml_text_sql('v')}, {lit(LI_CLOSE)})), '')")
+    opening = lit(f"  <{qname}>\n   <rdf:Seq>\n")
+    closing = lit(f"   </rdf:Seq>\n  </{qname}>\n")
+    return f"CASE WHEN {items} IS NOT NULL THEN concat({opening}, {lis}, {closing}) END"
+
+
+def _non_empty(text: str) -> str:
+    return f"nullif({text}, '')"
+
+
+def render_document_sql(description: str, image_description: str, tags: str,
+                        date_time_original: str, latitude_text: str, longitude_text: str,
+                        date_created: str, rating_text: str,
+                        description_other: str = "CAST(NULL AS STRING)",
+                        image_description_other: str = "CAST(NULL AS STRING)",
+                        foreign_xml: str = "CAST(NULL AS STRING)",
+                        toolkit: str = "CAST(NULL AS STRING)") -> str:
+    """SQL for the UTF-8 bytes of one XMP packet.
+
+    Arguments are SQL expressions. Date and GPS arguments are already in XMP
+    text form. The optional ones carry what a merge keeps from the stored
+    file: pre-rendered ``rdf:li`` lines of other languages, a pre-rendered
+    foreign block and the stored toolkit name (this library's when null).
     """
-    none = F.lit(None).cast("string")
-    description_other = none if description_other is None else description_other
-    image_description_other = none if image_description_other is None else image_description_other
-    toolkit = F.lit(TOOLKIT) if toolkit is None else F.coalesce(toolkit, F.lit(TOOLKIT))
-    exif_body = _non_empty(F.concat(_simple("exif:DateTimeOriginal", date_time_original),
-                                    _simple("exif:GPSLatitude", latitude_text),
-                                    _simple("exif:GPSLongitude", longitude_text)))
-    blocks = F.concat_ws(
-        "",
+    exif_body = _non_empty(
+        f"concat({_simple('exif:DateTimeOriginal', date_time_original)}, "
+        f"{_simple('exif:GPSLatitude', latitude_text)}, "
+        f"{_simple('exif:GPSLongitude', longitude_text)})")
+    blocks = ", ".join([
         _block("dc", _alt("dc:description", description, description_other)),
         _block("digiKam", _seq("digiKam:TagsList", tags)),
         _block("exif", exif_body),
@@ -96,8 +99,9 @@ def render_document(description: Column, image_description: Column, tags: Column
         _block("tiff", _alt("tiff:ImageDescription", image_description,
                             image_description_other)),
         _block("xmp", _non_empty(_simple("xmp:Rating", rating_text))),
-        F.concat(F.lit("\n"), foreign_xml) if foreign_xml is not None else none,
-    )
-    header = F.concat(F.lit(PACKET_BEGIN + "<x:xmpmeta xmlns:x='adobe:ns:meta/' x:xmptk='"),
-                      xml_attr(toolkit), F.lit("'>\n" + RDF_OPEN))
-    return F.encode(F.concat(header, blocks, F.lit(PACKET_END)), "UTF-8")
+        f"concat({lit(NL)}, {foreign_xml})",
+    ])
+    header = (f"concat({lit(PACKET_BEGIN + META_OPEN)}, "
+              f"{xml_attr_sql(f'coalesce({toolkit}, {lit(TOOLKIT)})')}, "
+              f"{lit(META_CLOSE + RDF_OPEN)})")
+    return (f"encode(concat({header}, concat_ws('', {blocks}), {lit(PACKET_END)}), 'UTF-8')")

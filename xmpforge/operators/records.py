@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from xmpforge.functions import gps, paths, text, times
+from xmpforge.functions.sqltext import ident
 from xmpforge.operators.selection import select_assets
 from xmpforge.operators.tags import collect_tag_lists
 from xmpforge.sources.catalog import Catalog
@@ -50,8 +51,8 @@ def with_offset(exif: DataFrame, name: str = "offset_minutes", ts: str = "dateTi
     read the column instead of repeating the work.
     """
     resolved = times.resolve_zones(exif, zone, "zone_name")
-    return resolved.withColumn(name, times.utc_offset_minutes(
-        F.col(ts), F.col(zone), F.col("zone_name"))).drop("zone_name")
+    return resolved.withColumn(name, times.utc_offset_minutes(ts, zone, "zone_name")
+                               ).drop("zone_name")
 
 
 # Raw EXIF columns under names that cannot collide with the record's field
@@ -68,17 +69,13 @@ def _raw_exif(exif: DataFrame, key: str) -> DataFrame:
 
 def _record_fields(rows: DataFrame) -> DataFrame:
     """Record fields from raw EXIF columns (``_RAW_EXIF`` names) joined to their asset."""
-    offset = F.col("offset_minutes")
-    taken = F.col("x_taken")
-    return with_offset(rows, ts="x_taken", zone="x_zone").select(
+    return with_offset(rows, ts="x_taken", zone="x_zone").selectExpr(
         "*",
-        text.clean_description(F.col("x_description")).alias("Description"),
-        text.clean_description(F.col("x_description")).alias("ImageDescription"),
-        times.datetime_original(taken, offset).alias("DateTimeOriginal"),
-        times.format_offset(offset).alias(OFFSET_FIELD),
-        F.col("x_latitude").alias("GPSLatitude"),
-        F.col("x_longitude").alias("GPSLongitude"),
-        F.col("x_rating").alias("Rating"))
+        f"{text.clean_description_sql('x_description')} AS Description",
+        f"{text.clean_description_sql('x_description')} AS ImageDescription",
+        f"{times.datetime_original_sql('x_taken', 'offset_minutes')} AS DateTimeOriginal",
+        f"{times.format_offset_sql('offset_minutes')} AS {ident(OFFSET_FIELD)}",
+        "x_latitude AS GPSLatitude", "x_longitude AS GPSLongitude", "x_rating AS Rating")
 
 
 def exif_fields(exif: DataFrame) -> DataFrame:
@@ -141,15 +138,15 @@ def sidecar_paths(asset: DataFrame) -> DataFrame:
 
 def clean_descriptions(asset_exif: DataFrame) -> DataFrame:
     """``(assetId, description)`` with exactly '' turned into null."""
-    return asset_exif.select("assetId", text.clean_description(F.col("description"))
-                             .alias("description"))
+    return asset_exif.selectExpr("assetId",
+                                 f"{text.clean_description_sql('description')} AS description")
 
 
 def unresolvable_time_zones(asset_exif: DataFrame) -> DataFrame:
     """``(assetId, timeZone)`` for zone texts that name no zone."""
     resolved = times.resolve_zones(asset_exif.filter(F.col("timeZone").isNotNull())
                                    .select("assetId", "timeZone"))
-    return (resolved.filter(~times.zone_resolvable(F.col("timeZone"), F.col("zone_name")))
+    return (resolved.filter(~times.zone_resolvable("timeZone", "zone_name"))
             .select("assetId", "timeZone"))
 
 
@@ -159,15 +156,15 @@ def utc_offsets(asset_exif: DataFrame) -> DataFrame:
                         .select("assetId", "dateTimeOriginal", "timeZone"))
             .filter(F.col("offset_minutes").isNotNull())
             .select("assetId", "offset_minutes",
-                    times.format_offset(F.col("offset_minutes")).alias("offset_text")))
+                    times.format_offset("offset_minutes").alias("offset_text")))
 
 
 def local_capture_times(asset_exif: DataFrame) -> DataFrame:
     """``(assetId, local_time)``: capture instants as local wall-clock text, no suffix."""
     return (with_offset(asset_exif.filter(F.col("dateTimeOriginal").isNotNull())
                         .select("assetId", "dateTimeOriginal", "timeZone"))
-            .select("assetId", times.local_time_text(F.col("dateTimeOriginal"),
-                                                     F.col("offset_minutes")).alias("local_time")))
+            .select("assetId", times.local_time_text("dateTimeOriginal", "offset_minutes")
+                    .alias("local_time")))
 
 
 def gps_out_of_range(asset_exif: DataFrame) -> DataFrame:
@@ -184,16 +181,16 @@ def gps_out_of_range(asset_exif: DataFrame) -> DataFrame:
 
 def xmp_dates(records: DataFrame) -> DataFrame:
     """``(SourceFile, DateTimeOriginal, DateCreated)`` in XMP date form."""
-    xmp = times.xmp_date(F.col("DateTimeOriginal"))
+    xmp = times.xmp_date_sql("DateTimeOriginal")
     return (records.filter(F.col("DateTimeOriginal").isNotNull())
-            .select("SourceFile", xmp.alias("DateTimeOriginal"), xmp.alias("DateCreated")))
+            .selectExpr("SourceFile", f"{xmp} AS DateTimeOriginal", f"{xmp} AS DateCreated"))
 
 
 def xmp_gps(records: DataFrame) -> DataFrame:
     """``(SourceFile, GPSLatitude, GPSLongitude)`` as XMP degrees-and-minutes text."""
     return (records.filter(F.col("GPSLatitude").isNotNull() | F.col("GPSLongitude").isNotNull())
-            .select("SourceFile", gps.latitude_text(F.col("GPSLatitude")).alias("GPSLatitude"),
-                    gps.longitude_text(F.col("GPSLongitude")).alias("GPSLongitude")))
+            .selectExpr("SourceFile", f"{gps.latitude_text_sql('GPSLatitude')} AS GPSLatitude",
+                        f"{gps.longitude_text_sql('GPSLongitude')} AS GPSLongitude"))
 
 
 def export_stats_per_owner(catalog: Catalog) -> DataFrame:

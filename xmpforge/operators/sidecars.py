@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from xmpforge.functions import gps, times
 from xmpforge.functions.xmp_reader import read_sidecar
-from xmpforge.functions.xmp_writer import render_document
+from xmpforge.functions.xmp_writer import render_document_sql
 from xmpforge.operators.partitioning import spread_for_tasks
 from xmpforge.operators.records import field
 
@@ -118,14 +118,6 @@ def path_winners(records: DataFrame, order: Column, keep_empty: bool = False) ->
             .select("path", *[F.col(f"w.{n}").alias(f"w_{n}") for n in RECORD_VALUE_FIELDS]))
 
 
-def _winner(name: str) -> Column:
-    return F.col(f"w_{name}")
-
-
-def _stored(name: str) -> Column:
-    return F.col(f"s_{name}")
-
-
 def struct_of_record() -> Column:
     return F.struct(*[field(n).alias(n) for n in RECORD_VALUE_FIELDS])
 
@@ -146,43 +138,41 @@ def staged_merge(winners: DataFrame, parsed: DataFrame) -> DataFrame:
         F.col("GPSLatitudeText").alias("s_GPSLatitudeText"),
         F.col("GPSLongitudeText").alias("s_GPSLongitudeText"),
         F.col("RatingText").alias("s_RatingText"))
-    j = winners.join(stored, "path", "left").withColumn(
-        "existed", F.coalesce(F.col("existed"), F.lit(False))).withColumn(
-        "status", F.coalesce(F.col("status"), F.lit("absent")))
-    w, s = _winner, _stored
-    xmp_dto = times.xmp_date(w("DateTimeOriginal"))
-    has_lat, has_lon = w("GPSLatitude").isNotNull(), w("GPSLongitude").isNotNull()
-    merged = j.select(
+    j = winners.join(stored, "path", "left").selectExpr(
+        *[c for c in winners.columns], *[c for c in stored.columns if c not in
+                                         ("path", "existed", "status")],
+        "coalesce(existed, false) AS existed", "coalesce(status, 'absent') AS status")
+    dto = times.xmp_date_sql("w_DateTimeOriginal")
+    merged = j.selectExpr(
         "*",
-        F.coalesce(w("Description"), s("Description")).alias("Description"),
-        F.coalesce(w("ImageDescription"), s("ImageDescription")).alias("ImageDescription"),
-        F.when(xmp_dto.isNotNull(), xmp_dto).otherwise(s("DateTimeOriginal"))
-        .alias("DateTimeOriginal"),
-        F.when(xmp_dto.isNotNull(), xmp_dto).otherwise(s("DateCreated")).alias("DateCreated"),
-        F.when(has_lat, gps.latitude_text(w("GPSLatitude"))).otherwise(s("GPSLatitudeText"))
-        .alias("t_GPSLatitude"),
-        F.when(has_lon, gps.longitude_text(w("GPSLongitude"))).otherwise(s("GPSLongitudeText"))
-        .alias("t_GPSLongitude"),
-        F.coalesce(w("Rating"), s("Rating")).alias("Rating"),
-        F.when(w("Rating").isNotNull(), w("Rating").cast("string")).otherwise(s("RatingText"))
-        .alias("t_Rating"),
-        F.coalesce(w("TagsList"), s("TagsList")).alias("TagsList"),
-    )
-    merged = merged.withColumn(
-        "GPSLatitude", F.when(has_lat, gps.gps_degrees(F.col("t_GPSLatitude")))
-        .otherwise(s("GPSLatitude"))).withColumn(
-        "GPSLongitude", F.when(has_lon, gps.gps_degrees(F.col("t_GPSLongitude")))
-        .otherwise(s("GPSLongitude")))
-    mergeable = F.col("status").isin("absent", "empty", "ok")
-    content = render_document(
-        F.col("Description"), F.col("ImageDescription"), F.col("TagsList"),
-        F.col("DateTimeOriginal"), F.col("t_GPSLatitude"), F.col("t_GPSLongitude"),
-        F.col("DateCreated"), F.col("t_Rating"),
-        description_other=F.col("DescriptionOther"),
-        image_description_other=F.col("ImageDescriptionOther"),
-        foreign_xml=F.col("foreign_xml"), toolkit=F.col("toolkit"))
-    return (merged.withColumn("content", F.when(mergeable, content))
-            .withColumn("new_sha", F.sha2(F.col("content"), 256)))
+        "coalesce(w_Description, s_Description) AS Description",
+        "coalesce(w_ImageDescription, s_ImageDescription) AS ImageDescription",
+        f"CASE WHEN w_DateTimeOriginal IS NOT NULL THEN {dto} ELSE s_DateTimeOriginal END"
+        " AS DateTimeOriginal",
+        f"CASE WHEN w_DateTimeOriginal IS NOT NULL THEN {dto} ELSE s_DateCreated END"
+        " AS DateCreated",
+        f"CASE WHEN w_GPSLatitude IS NOT NULL THEN {gps.latitude_text_sql('w_GPSLatitude')}"
+        " ELSE s_GPSLatitudeText END AS t_GPSLatitude",
+        f"CASE WHEN w_GPSLongitude IS NOT NULL THEN {gps.longitude_text_sql('w_GPSLongitude')}"
+        " ELSE s_GPSLongitudeText END AS t_GPSLongitude",
+        "coalesce(w_Rating, s_Rating) AS Rating",
+        "CASE WHEN w_Rating IS NOT NULL THEN CAST(w_Rating AS STRING) ELSE s_RatingText END"
+        " AS t_Rating",
+        "coalesce(w_TagsList, s_TagsList) AS TagsList")
+    content = render_document_sql(
+        "Description", "ImageDescription", "TagsList", "DateTimeOriginal", "t_GPSLatitude",
+        "t_GPSLongitude", "DateCreated", "t_Rating", description_other="DescriptionOther",
+        image_description_other="ImageDescriptionOther", foreign_xml="foreign_xml",
+        toolkit="toolkit")
+    others = [c for c in merged.columns if c not in ("GPSLatitude", "GPSLongitude")]
+    return merged.selectExpr(
+        *others,
+        f"CASE WHEN w_GPSLatitude IS NOT NULL THEN {gps.gps_degrees_sql('t_GPSLatitude')}"
+        " ELSE s_GPSLatitude END AS GPSLatitude",
+        f"CASE WHEN w_GPSLongitude IS NOT NULL THEN {gps.gps_degrees_sql('t_GPSLongitude')}"
+        " ELSE s_GPSLongitude END AS GPSLongitude",
+        f"CASE WHEN status IN ('absent', 'empty', 'ok') THEN {content} END AS content"
+    ).withColumn("new_sha", F.sha2(F.col("content"), 256))
 
 
 def merged_fields(staged: DataFrame) -> DataFrame:
@@ -198,44 +188,39 @@ def merge_sidecars(staged: DataFrame) -> DataFrame:
 
 def render_sidecars(winners: DataFrame) -> DataFrame:
     """``(path, content)``: a fresh document per path from its winning record only."""
-    w = _winner
-    xmp_dto = times.xmp_date(w("DateTimeOriginal"))
-    content = render_document(
-        w("Description"), w("ImageDescription"), w("TagsList"), xmp_dto,
-        gps.latitude_text(w("GPSLatitude")), gps.longitude_text(w("GPSLongitude")),
-        xmp_dto, w("Rating").cast("string"))
-    return winners.select("path", content.alias("content"))
-
-
-def _drift_texts() -> list[tuple[str, Column, Column]]:
-    s = _stored
-    return [
-        ("Description", s("Description"), F.col("Description")),
-        ("ImageDescription", s("ImageDescription"), F.col("ImageDescription")),
-        ("DateTimeOriginal", s("DateTimeOriginal"), F.col("DateTimeOriginal")),
-        ("DateCreated", s("DateCreated"), F.col("DateCreated")),
-        ("GPSLatitude", s("GPSLatitudeText"), F.col("t_GPSLatitude")),
-        ("GPSLongitude", s("GPSLongitudeText"), F.col("t_GPSLongitude")),
-        ("Rating", s("Rating").cast("string"), F.col("Rating").cast("string")),
-        ("TagsList", F.array_join(s("TagsList"), "\n"), F.array_join(F.col("TagsList"), "\n")),
-    ]
+    dto = times.xmp_date_sql("w_DateTimeOriginal")
+    content = render_document_sql(
+        "w_Description", "w_ImageDescription", "w_TagsList", dto,
+        gps.latitude_text_sql("w_GPSLatitude"), gps.longitude_text_sql("w_GPSLongitude"),
+        dto, "CAST(w_Rating AS STRING)")
+    return winners.selectExpr("path", f"{content} AS content")
+
+
+# Per managed field: the stored text and the text the merge wants, as SQL.
+DRIFT_TEXTS = (
+    ("Description", "s_Description", "Description"),
+    ("ImageDescription", "s_ImageDescription", "ImageDescription"),
+    ("DateTimeOriginal", "s_DateTimeOriginal", "DateTimeOriginal"),
+    ("DateCreated", "s_DateCreated", "DateCreated"),
+    ("GPSLatitude", "s_GPSLatitudeText", "t_GPSLatitude"),
+    ("GPSLongitude", "s_GPSLongitudeText", "t_GPSLongitude"),
+    ("Rating", "CAST(s_Rating AS STRING)", "CAST(Rating AS STRING)"),
+    ("TagsList", "array_join(s_TagsList, '\\n')", "array_join(TagsList, '\\n')"),
+)
 
 
 def sidecar_drift(staged: DataFrame) -> DataFrame:
     """``(path, field, stored, wanted)`` for managed fields an existing file has wrong."""
-    pairs = F.array(*[F.struct(F.lit(n).alias("field"), a.alias("stored"), b.alias("wanted"))
-                      for n, a, b in _drift_texts()])
+    pairs = ", ".join(f"named_struct('field', '{n}', 'stored', {a}, 'wanted', {b})"
+                      for n, a, b in DRIFT_TEXTS)
     return (staged.filter(F.col("status") == "ok")
-            .select("path", F.explode(pairs).alias("d"))
+            .selectExpr("path", f"explode(array({pairs})) AS d")
             .filter(~F.col("d.stored").eqNullSafe(F.col("d.wanted")))
             .select("path", "d.field", "d.stored", "d.wanted"))
 
 
 def has_drift() -> Column:
-    cond = F.lit(False)
-    for _, a, b in _drift_texts():
-        cond = cond | ~a.eqNullSafe(b)
-    return cond
+    return F.expr(" OR ".join(f"NOT ({a} <=> {b})" for _, a, b in DRIFT_TEXTS))
 
 
 def current_sidecars(staged: DataFrame) -> DataFrame:
