@@ -69,11 +69,12 @@ def parse_store(sidecar_file: DataFrame) -> DataFrame:
     """Every stored sidecar parsed: status, managed fields and preserved content.
 
     The bytes themselves stay behind; a SHA-256 of them travels instead, for
-    the no-op check. Runs per partition, with no shuffle.
+    the no-op check. The documents are spread over the task slots by path
+    before parsing (``spread_for_tasks``).
     """
     src = sidecar_file.select("path", "size", F.sha2("content", 256).alias("content_sha"),
                               "content")
-    return spread_for_tasks(src).mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return spread_for_tasks(src, "path").mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def extract_sidecar_fields(sidecar_file: DataFrame) -> DataFrame:
@@ -255,4 +256,4 @@ def diff_lines(pairs: DataFrame) -> DataFrame:
     the task that holds it. File headers are left out, as in a plan report.
     """
     schema = "path string, line_no int, line string"
-    return spread_for_tasks(pairs.select("path", "old", "new")).mapInArrow(_diff_batches, schema)
+    return spread_for_tasks(pairs.select("path", "old", "new"), "path").mapInArrow(_diff_batches, schema)
