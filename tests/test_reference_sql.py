@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from xmpforge.operators import reconcile, records, tags
 from xmpforge.plans import jobs
+from xmpforge.sources import catalog
 from xmpforge.streaming import audit
 
 CASES = {
@@ -49,6 +50,7 @@ CASES = {
                                   audit.STREAM_LATEST_ASSET_STATE_SQL),
     "audit_events_per_day": (jobs.audit_events_per_day, audit.AUDIT_EVENTS_PER_DAY_SQL),
     "stream_reexport_queue": (jobs.stream_reexport_queue, audit.STREAM_REEXPORT_QUEUE_SQL),
+    "read_catalog_snapshot": (jobs.read_catalog_snapshot, catalog.CATALOG_SNAPSHOT_COUNTS_SQL),
 }
 TABLES = ("asset", "asset_exif", "tag", "tag_asset", "sidecar_file", "manifest_line",
           "asset_audit", "app_user")

@@ -118,3 +118,13 @@ def snapshot_catalog(spark: SparkSession, root: str, out_root: str) -> DataFrame
     for c in counts[1:]:
         result = result.unionByName(c)
     return result
+
+
+# --- reference SQL (DuckDB dialect), used to test the snapshot counts ---------------
+
+CATALOG_SNAPSHOT_COUNTS_SQL = """
+SELECT 'asset' AS "table", count(*) AS "rows" FROM asset
+UNION ALL SELECT 'asset_exif', count(*) FROM asset_exif
+UNION ALL SELECT 'tag_asset', count(*) FROM tag_asset
+UNION ALL SELECT 'tag', count(*) FROM tag
+"""
