@@ -257,6 +257,45 @@ CLEAN_DESCRIPTIONS_SQL = "SELECT assetId, nullif(description, '') AS description
 RECORDS_WITHOUT_PAYLOAD_SQL = ("WITH " + SELECTED_ASSETS_CTE
                                + "SELECT id, SourceFile FROM rec WHERE NOT has_payload")
 
+# Zone resolution of an EXIF row: an IANA zone name matched ignoring case,
+# 'UTC' alone, or 'UTC' with a sign, 1-2 hour digits (at most 14) and
+# optional ':' plus two minute digits (below 60).
+_ZONE_PARTS_SQL = r"""
+  SELECT assetId, dateTimeOriginal AS t, timeZone,
+         regexp_extract(timeZone, '^UTC([+-])([0-9]{1,2})(:([0-9]{2}))?$',
+                        ['sign', 'h', 'mm', 'm']) AS p,
+         (SELECT min(name) FROM pg_timezone_names() WHERE lower(name) = lower(timeZone)) AS zone
+  FROM asset_exif WHERE timeZone IS NOT NULL
+"""
+_FIXED_ZONE_OK_SQL = ("(p.h <> '' AND TRY_CAST(p.h AS INTEGER) <= 14 "
+                      "AND (p.m = '' OR TRY_CAST(p.m AS INTEGER) < 60))")
+
+UNRESOLVABLE_TIME_ZONES_SQL = f"""
+WITH z AS ({_ZONE_PARTS_SQL})
+SELECT assetId, timeZone FROM z
+WHERE zone IS NULL AND timeZone <> 'UTC' AND NOT {_FIXED_ZONE_OK_SQL}
+"""
+
+UTC_OFFSETS_SQL = f"""
+WITH z AS ({_ZONE_PARTS_SQL}), m AS (
+  SELECT assetId, CASE
+    WHEN zone IS NOT NULL
+      THEN CAST(trunc((epoch(timezone(zone, t)) - epoch(timezone('UTC', t))) / 60) AS INTEGER)
+    WHEN timeZone = 'UTC' THEN 0
+    WHEN {_FIXED_ZONE_OK_SQL}
+      THEN (CASE WHEN p.sign = '-' THEN -1 ELSE 1 END)
+           * (TRY_CAST(p.h AS INTEGER) * 60
+              + CASE WHEN p.m = '' THEN 0 ELSE TRY_CAST(p.m AS INTEGER) END)
+    END AS offset_minutes
+  FROM z WHERE t IS NOT NULL
+)
+SELECT assetId, offset_minutes,
+       CASE WHEN offset_minutes < 0 THEN '-' ELSE '' END
+       || lpad(CAST(abs(offset_minutes) // 60 AS VARCHAR), 2, '0') || ':'
+       || lpad(CAST(abs(offset_minutes) % 60 AS VARCHAR), 2, '0') AS offset_text
+FROM m WHERE offset_minutes IS NOT NULL
+"""
+
 GPS_OUT_OF_RANGE_SQL = """
 SELECT * FROM (
   SELECT assetId, latitude, longitude,
