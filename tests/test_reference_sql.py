@@ -22,6 +22,7 @@ CASES = {
     "records_without_payload": (jobs.records_without_payload, records.RECORDS_WITHOUT_PAYLOAD_SQL),
     "gps_out_of_range": (jobs.gps_out_of_range, records.GPS_OUT_OF_RANGE_SQL),
     "utc_offsets": (jobs.utc_offsets, records.UTC_OFFSETS_SQL),
+    "local_capture_times": (jobs.local_capture_times, records.LOCAL_CAPTURE_TIMES_SQL),
     "unresolvable_time_zones": (jobs.unresolvable_time_zones, records.UNRESOLVABLE_TIME_ZONES_SQL),
     "xmp_gps": (jobs.xmp_gps, records.XMP_GPS_SQL),
     "export_stats_per_owner": (jobs.export_stats_per_owner, records.EXPORT_STATS_PER_OWNER_SQL),

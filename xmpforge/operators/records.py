@@ -296,6 +296,19 @@ SELECT assetId, offset_minutes,
 FROM m WHERE offset_minutes IS NOT NULL
 """
 
+LOCAL_CAPTURE_TIMES_SQL = f"""
+WITH o AS ({UTC_OFFSETS_SQL}), w AS (
+  SELECT e.assetId,
+         timezone('UTC', e.dateTimeOriginal) + to_minutes(coalesce(o.offset_minutes, 0)) AS x
+  FROM asset_exif e LEFT JOIN o ON e.assetId = o.assetId
+  WHERE e.dateTimeOriginal IS NOT NULL
+)
+SELECT assetId,
+       lpad(CAST(year(x) AS VARCHAR), 4, '0') || strftime(x, ':%m:%d %H:%M:%S.')
+       || lpad(CAST(millisecond(x) % 1000 AS VARCHAR), 3, '0') AS local_time
+FROM w
+"""
+
 GPS_OUT_OF_RANGE_SQL = """
 SELECT * FROM (
   SELECT assetId, latitude, longitude,
