@@ -25,6 +25,7 @@ CASES = {
     "local_capture_times": (jobs.local_capture_times, records.LOCAL_CAPTURE_TIMES_SQL),
     "unresolvable_time_zones": (jobs.unresolvable_time_zones, records.UNRESOLVABLE_TIME_ZONES_SQL),
     "xmp_gps": (jobs.xmp_gps, records.XMP_GPS_SQL),
+    "xmp_dates": (jobs.xmp_dates, records.XMP_DATES_SQL),
     "export_stats_per_owner": (jobs.export_stats_per_owner, records.EXPORT_STATS_PER_OWNER_SQL),
     "distinct_sidecar_paths": (jobs.distinct_sidecar_paths, reconcile.DISTINCT_SIDECAR_PATHS_SQL),
     "shared_sidecar_paths": (jobs.shared_sidecar_paths, reconcile.SHARED_SIDECAR_PATHS_SQL),

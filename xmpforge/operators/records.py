@@ -337,6 +337,24 @@ XMP_GPS_SQL = ("WITH " + SELECTED_ASSETS_CTE
                + _GPS_TEXT.format(x="GPSLongitude", pos="E", neg="W") + " AS GPSLongitude "
                + "FROM records WHERE GPSLatitude IS NOT NULL OR GPSLongitude IS NOT NULL")
 
+XMP_DATES_SQL = ("WITH " + SELECTED_ASSETS_CTE + f""", o AS ({UTC_OFFSETS_SQL}),
+d AS (
+  SELECT r.SourceFile, o.offset_minutes AS m,
+         timezone('UTC', r.dateTimeOriginal) + to_minutes(coalesce(o.offset_minutes, 0)) AS x
+  FROM records r LEFT JOIN o ON o.assetId = r.id
+  WHERE r.dateTimeOriginal IS NOT NULL
+), t AS (
+  SELECT SourceFile,
+         lpad(CAST(year(x) AS VARCHAR), 4, '0') || strftime(x, '-%m-%dT%H:%M:%S.')
+         || lpad(CAST(millisecond(x) % 1000 AS VARCHAR), 3, '0')
+         || CASE WHEN m > 0 THEN '+' || o_text WHEN m < 0 THEN o_text ELSE '' END AS v
+  FROM (SELECT *, CASE WHEN m < 0 THEN '-' ELSE '' END
+                  || lpad(CAST(abs(m) // 60 AS VARCHAR), 2, '0') || ':'
+                  || lpad(CAST(abs(m) % 60 AS VARCHAR), 2, '0') AS o_text FROM d)
+)
+SELECT SourceFile, v AS DateTimeOriginal, v AS DateCreated FROM t
+""")
+
 EXPORT_STATS_PER_OWNER_SQL = ("WITH " + SELECTED_ASSETS_CTE + """
 SELECT ownerId, count(*) AS assets,
        count(*) FILTER (WHERE has_payload) AS records,
