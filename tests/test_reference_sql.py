@@ -16,6 +16,7 @@ from xmpforge.sources import catalog
 from xmpforge.streaming import audit
 
 CASES = {
+    "export_records": (jobs.export_records, records.EXPORT_RECORDS_SQL),
     "live_assets": (jobs.live_assets, records.LIVE_ASSETS_SQL),
     "sidecar_paths": (jobs.sidecar_paths, records.SIDECAR_PATHS_SQL),
     "clean_descriptions": (jobs.clean_descriptions, records.CLEAN_DESCRIPTIONS_SQL),

@@ -355,6 +355,23 @@ d AS (
 SELECT SourceFile, v AS DateTimeOriginal, v AS DateCreated FROM t
 """)
 
+EXPORT_RECORDS_SQL = ("WITH " + SELECTED_ASSETS_CTE + f""", o AS ({UTC_OFFSETS_SQL}),
+d AS (
+  SELECT r.*, o.offset_minutes AS m, o.offset_text,
+         timezone('UTC', r.dateTimeOriginal) + to_minutes(coalesce(o.offset_minutes, 0)) AS x
+  FROM records r LEFT JOIN o ON o.assetId = r.id
+)
+SELECT SourceFile, Description, Description AS ImageDescription,
+       CASE WHEN x IS NOT NULL THEN
+         lpad(CAST(year(x) AS VARCHAR), 4, '0') || strftime(x, ':%m:%d %H:%M:%S.')
+         || lpad(CAST(millisecond(x) % 1000 AS VARCHAR), 3, '0')
+         || CASE WHEN m > 0 THEN '+' || offset_text WHEN m < 0 THEN offset_text ELSE '' END
+       END AS DateTimeOriginal,
+       offset_text AS "XMP:OffsetTimeOriginal",
+       GPSLatitude, GPSLongitude, Rating, TagsList
+FROM d
+""")
+
 EXPORT_STATS_PER_OWNER_SQL = ("WITH " + SELECTED_ASSETS_CTE + """
 SELECT ownerId, count(*) AS assets,
        count(*) FILTER (WHERE has_payload) AS records,
