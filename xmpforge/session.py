@@ -33,12 +33,19 @@ def local_session(app_name: str = "xmpforge", cores: int | str = "*",
         builder = builder.config("spark.checkpoint.dir", checkpoint_dir)
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
-    ship_package(spark)
     if checkpoint_dir and not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(checkpoint_dir)
+    ship_package(spark)
     return spark
 
 
+def _shared_base(spark: SparkSession) -> str | None:
+    base = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    if base and base.startswith("file:"):
+        base = base[len("file:"):]
+    return base or None
+
+
 def shared_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the cluster's shared checkpoint folder.
 
@@ -47,15 +54,11 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     machine-local temporary folder. The folder comes from
     ``spark.checkpoint.dir`` (or the SparkContext's checkpoint dir).
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if not base:
-        base = spark.conf.get("spark.checkpoint.dir", None)
+    base = _shared_base(spark)
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs need a shared folder for "
             "intermediate tables")
-    if base.startswith("file:"):
-        base = base[len("file:"):]
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
@@ -69,7 +72,9 @@ def ship_package(spark: SparkSession) -> None:
 
     Jobs that run Python in tasks (sidecar parsing, diffs) need the package
     on every executor. ``spark-submit --py-files`` does that on a cluster;
-    this helper does the same for a running session, once per context.
+    this helper does the same for a running session, once per context. The
+    archive is built in the shared checkpoint folder when the session names
+    one, and in a fresh temporary folder only for a session without it.
     """
     import shutil
     import tempfile
@@ -78,7 +83,12 @@ def ship_package(spark: SparkSession) -> None:
     if getattr(sc, "_xmpforge_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    out = tempfile.mkdtemp(prefix="xmpforge-pyfiles-")
+    base = _shared_base(spark)
+    if base:
+        out = os.path.join(base, f"pyfiles-{uuid.uuid4().hex[:12]}")
+        os.makedirs(out)
+    else:
+        out = tempfile.mkdtemp(prefix="xmpforge-pyfiles-")
     archive = shutil.make_archive(os.path.join(out, "xmpforge"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="xmpforge")
     sc.addPyFile(archive)
