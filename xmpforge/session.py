@@ -14,8 +14,8 @@ def local_session(app_name: str = "xmpforge", cores: int | str = "*",
     """A local session configured the way the jobs expect.
 
     On a cluster, build the session with the cluster's own settings instead;
-    the jobs only rely on AQE being on and on ``spark.checkpoint.dir`` naming
-    a shared folder.
+    the jobs rely on AQE being on and on ``spark.checkpoint.dir`` naming a
+    shared folder, and the streaming jobs want the RocksDB state store.
     """
     builder = (
         SparkSession.builder.master(f"local[{cores}]")
@@ -27,6 +27,9 @@ def local_session(app_name: str = "xmpforge", cores: int | str = "*",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+        # Streaming dedup keeps every event id; RocksDB holds that state off-heap.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
         .config("spark.driver.memory", "8g")
     )
     if checkpoint_dir:
