@@ -108,6 +108,7 @@ def test_render_golden(spark):
 
 
 def test_reader_statuses():
+    # The broken, declared and re-encoded documents below are made up for the test.
     assert read_sidecar(b"")["status"] == "empty"
     assert read_sidecar(b"<a><b></a>")["status"] == "not_well_formed"
     assert read_sidecar(b"\xff\xfe\x00<x:xmpmeta>\x00junk")["status"] == "not_well_formed"
