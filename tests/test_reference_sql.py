@@ -49,6 +49,7 @@ CASES = {
     "tag_usage": (jobs.tag_usage, tags.TAG_USAGE_SQL),
     "top_tags": (jobs.top_tags, tags.TOP_TAGS_SQL),
     "tag_path_mismatch": (jobs.tag_path_mismatch, tags.TAG_PATH_MISMATCH_SQL),
+    "tag_value_variants": (jobs.tag_value_variants, tags.TAG_VALUE_VARIANTS_SQL),
     "tag_ancestry": (jobs.tag_ancestry, tags.TAG_ANCESTRY_SQL),
     "late_audit_events": (jobs.late_audit_events, audit.LATE_AUDIT_EVENTS_SQL),
     "stream_latest_asset_state": (jobs.stream_latest_asset_state,
