@@ -84,3 +84,28 @@ def test_conflicts(spark):
     got = {(r["source"], r["SourceFile"]): (r["lines"], r["differ"])
            for r in manifests.manifest_conflicts(mio.read_manifest(lines)).collect()}
     assert got == {("s1", "/a"): (2, True), ("s1", "/b"): (2, False)}
+
+
+def test_read_files_numbers_lines_across_splits(spark, scratch):
+    folder = os.path.join(scratch, "saved")
+    os.makedirs(folder)
+    expected = {}
+    for name, count in (("a.jsonl", 3000), ("b.jsonl", 5)):
+        lines = [f'{{"SourceFile": "/p/{name}/{i}.jpg.xmp"}}' for i in range(1, count + 1)]
+        with open(os.path.join(folder, name), "w") as fh:
+            fh.write("\n".join(lines) + "\n")
+        expected[name] = lines
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "16k")
+    try:
+        df = mio.read_manifest_files(spark, folder)
+        total = df.count()
+        rows = df.collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert total == 3005
+    got = {}
+    for r in rows:
+        got.setdefault(os.path.basename(r.source), {})[r.line_no] = r.text
+    for name, lines in expected.items():
+        assert got[name] == {i + 1: t for i, t in enumerate(lines)}

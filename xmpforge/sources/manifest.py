@@ -194,9 +194,22 @@ def manifest_rejects(manifest_line: DataFrame) -> DataFrame:
 def read_manifest_files(spark, path: str) -> DataFrame:
     """Saved JSON Lines files as ``manifest_line`` rows (source, line_no, text).
 
-    Line numbers count within each file, in file order.
+    Line numbers count within each file, in file order. A large file is read
+    as many splits by many tasks: each split numbers its own lines in read
+    order, and is offset by the lines of the earlier splits of the same file,
+    taken from a small table with one row per split. No file is ever
+    gathered into one task.
     """
-    raw = spark.read.text(path).select(F.col("_metadata.file_path").alias("source"), "value")
-    w = Window.partitionBy("source").orderBy(F.monotonically_increasing_id())
-    return raw.select("source", F.row_number().over(w).cast("long").alias("line_no"),
-                      F.col("value").alias("text"))
+    raw = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("source"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.monotonically_increasing_id().alias("_row"), "value")
+    blocks = raw.groupBy("source", "_block").agg(F.min("_row").alias("_first"),
+                                                  F.count(F.lit(1)).alias("_n"))
+    earlier = (Window.partitionBy("source").orderBy("_block")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    offsets = blocks.select("source", "_block", "_first",
+                            F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    line_no = F.col("_offset") + F.col("_row") - F.col("_first") + F.lit(1)
+    return raw.join(offsets, ["source", "_block"]).select(
+        "source", line_no.cast("long").alias("line_no"), F.col("value").alias("text"))
