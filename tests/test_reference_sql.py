@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from xmpforge.operators import reconcile, records, tags
+from xmpforge.operators import manifests, reconcile, records, tags
 from xmpforge.plans import jobs
 from xmpforge.sources import catalog
 from xmpforge.streaming import audit
@@ -52,6 +52,7 @@ CASES = {
     "tag_value_variants": (jobs.tag_value_variants, tags.TAG_VALUE_VARIANTS_SQL),
     "tag_ancestry": (jobs.tag_ancestry, tags.TAG_ANCESTRY_SQL),
     "late_audit_events": (jobs.late_audit_events, audit.LATE_AUDIT_EVENTS_SQL),
+    "manifest_conflicts": (jobs.manifest_conflicts, manifests.MANIFEST_CONFLICTS_SQL),
     "stream_latest_asset_state": (jobs.stream_latest_asset_state,
                                   audit.STREAM_LATEST_ASSET_STATE_SQL),
     "audit_events_per_day": (jobs.audit_events_per_day, audit.AUDIT_EVENTS_PER_DAY_SQL),

@@ -31,3 +31,12 @@ def xml_attr_sql(value: str) -> str:
 
 def clean_description(description: str) -> Column:
     return F.expr(clean_description_sql(ident(description)))
+
+
+# Regular-expression class, for the reference SQL, of the characters Python's
+# str.strip() removes: tab, line feed, vertical tab, form feed, carriage
+# return, the file/group/record/unit separators, space, next line, no-break
+# space, ogham space, the en quad to hair space range, line and paragraph
+# separators, narrow no-break space, medium mathematical space, ideographic space.
+STRIP_CHARS_CLASS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
+                     r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from xmpforge.functions.text import STRIP_CHARS_CLASS
 from xmpforge.operators.records import OFFSET_FIELD, field
 
 # The eight record fields compared between two records of one path.
@@ -65,3 +66,45 @@ def manifest_catalog_diff(saved: DataFrame, current: DataFrame) -> DataFrame:
               .when(F.col("in_m").isNull(), F.lit("only_catalog"))
               .when(same, F.lit("same")).otherwise(F.lit("different")))
     return j.select("SourceFile", status.alias("status"))
+
+# --- reference SQL (DuckDB dialect), used to test the conflict report -------------
+
+# Saved lines read once per (source, line_no), cleaned of a byte order mark and
+# surrounding white space, then accepted by the same type rules as read_manifest.
+MANIFEST_CONFLICTS_SQL = f"""WITH l AS (
+  SELECT source, line_no,
+         regexp_replace(regexp_replace(coalesce(any_value(text), ''), '^\\x{{feff}}+', ''),
+                        '^{STRIP_CHARS_CLASS}+|{STRIP_CHARS_CLASS}+$', '', 'g') AS c
+  FROM manifest_line GROUP BY source, line_no
+), j AS (
+  SELECT source, line_no, CAST(c AS JSON) AS v FROM l WHERE c <> '' AND json_valid(c)
+), o AS (
+  SELECT * FROM j WHERE json_type(v) = 'OBJECT' AND json_type(v, '$.SourceFile') = 'VARCHAR'
+), ok AS (
+  SELECT * FROM o WHERE
+    coalesce(json_type(v, '$.Description'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(v, '$.ImageDescription'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(v, '$.DateTimeOriginal'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(v, '$."XMP:OffsetTimeOriginal"'), 'NULL') IN ('NULL', 'VARCHAR')
+    AND coalesce(json_type(v, '$.GPSLatitude'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND coalesce(json_type(v, '$.GPSLongitude'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+    AND (coalesce(json_type(v, '$.Rating'), 'NULL') = 'NULL'
+         OR (json_type(v, '$.Rating') IN ('BIGINT', 'UBIGINT')
+             AND TRY_CAST(json_extract_string(v, '$.Rating') AS INTEGER) IS NOT NULL))
+    AND (coalesce(json_type(v, '$.TagsList'), 'NULL') = 'NULL'
+         OR (json_type(v, '$.TagsList') = 'ARRAY'
+             AND len(list_filter(json_extract(v, '$.TagsList[*]'), lambda x: json_type(x) <> 'VARCHAR')) = 0))
+), rec AS (
+  SELECT source, json_extract_string(v, '$.SourceFile') AS SourceFile,
+         json_extract_string(v, '$.Description') AS d1, json_extract_string(v, '$.ImageDescription') AS d2,
+         json_extract_string(v, '$.DateTimeOriginal') AS d3, json_extract_string(v, '$."XMP:OffsetTimeOriginal"') AS d4,
+         CAST(json_extract_string(v, '$.GPSLatitude') AS DOUBLE) AS d5,
+         CAST(json_extract_string(v, '$.GPSLongitude') AS DOUBLE) AS d6,
+         CAST(json_extract_string(v, '$.Rating') AS INTEGER) AS d7,
+         CASE WHEN json_type(v, '$.TagsList') = 'ARRAY' THEN json_extract_string(v, '$.TagsList[*]') END AS d8
+  FROM ok
+)
+SELECT source, SourceFile, count(*) AS lines,
+       count(DISTINCT struct_pack(d1, d2, d3, d4, d5, d6, d7, d8)) > 1 AS differ
+FROM rec GROUP BY source, SourceFile HAVING count(*) >= 2
+"""

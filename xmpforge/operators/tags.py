@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from xmpforge.functions.text import STRIP_CHARS_CLASS
 from xmpforge.operators.broadcast import broadcast_if_small
 from xmpforge.operators.selection import select_assets
 
@@ -296,18 +297,10 @@ WITH RECURSIVE chain(id, ancestorId, depth, seen) AS (
 SELECT id, ancestorId, CAST(min(depth) AS INTEGER) AS depth FROM chain GROUP BY id, ancestorId
 """
 
-# White space removed around a canonical tag text: the characters Python's
-# str.strip() removes (tab, line feed, vertical tab, form feed, carriage
-# return, the file/group/record/unit separators, space, next line, no-break
-# space, ogham space, the en quad to hair space range, line and paragraph
-# separators, narrow no-break space, medium mathematical space, ideographic space).
-_STRIP_CLASS = (r"[\t\n\x0b\x0c\r\x1c-\x1f \x{85}\x{a0}\x{1680}\x{2000}-\x{200a}"
-                r"\x{2028}\x{2029}\x{202f}\x{205f}\x{3000}]")
-
 TAG_VALUE_VARIANTS_SQL = f"""
 WITH v AS (
   SELECT value, count(*) AS tags,
-         lower(regexp_replace(nfc_normalize(value), '^{_STRIP_CLASS}+|{_STRIP_CLASS}+$', '', 'g'))
+         lower(regexp_replace(nfc_normalize(value), '^{STRIP_CHARS_CLASS}+|{STRIP_CHARS_CLASS}+$', '', 'g'))
            AS canonical
   FROM tag WHERE value IS NOT NULL GROUP BY value
 )
