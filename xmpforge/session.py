@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import shutil
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,22 +78,14 @@ def ship_package(spark: SparkSession) -> None:
     Jobs that run Python in tasks (sidecar parsing, diffs) need the package
     on every executor. ``spark-submit --py-files`` does that on a cluster;
     this helper does the same for a running session, once per context. The
-    archive is built in the shared checkpoint folder when the session names
-    one, and in a fresh temporary folder only for a session without it.
+    archive is built in the driver's temporary folder, from where Spark
+    itself hands it to the executors.
     """
-    import shutil
-    import tempfile
-
     sc = spark.sparkContext
     if getattr(sc, "_xmpforge_shipped", False):
         return
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    base = _shared_base(spark)
-    if base:
-        out = os.path.join(base, f"pyfiles-{uuid.uuid4().hex[:12]}")
-        os.makedirs(out)
-    else:
-        out = tempfile.mkdtemp(prefix="xmpforge-pyfiles-")
+    out = os.path.realpath(tempfile.mkdtemp(prefix="xmpforge-pyfiles-"))
     archive = shutil.make_archive(os.path.join(out, "xmpforge"), "zip",
                                   root_dir=os.path.dirname(pkg_dir), base_dir="xmpforge")
     sc.addPyFile(archive)
