@@ -14,12 +14,16 @@ from pyspark.sql import functions as F
 
 from xmpforge.llm import packing, quality, secrets, simhash, substrings
 from xmpforge.session import ship_package
-from xmpforge.sources.catalog import read_table
+from xmpforge.sources.catalog import table_path
 
 # Documents with this remainder of the id's checksum are never trained on.
 HELD_OUT = "crc32(string(doc_id)) % 4 = 2"
 
 
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    return spark.read.parquet(table_path(root, name))
+
+
 def _tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
