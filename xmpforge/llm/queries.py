@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmpforge.llm import packing, quality, secrets, simhash, substrings
+from xmpforge.llm import bpe, licences, neighbours, packing, quality, secrets, simhash, substrings
 from xmpforge.session import ship_package
 from xmpforge.sources.catalog import table_path
 
@@ -74,3 +74,24 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     kept = substrings.remove_repeated_passages(read_table(spark, root, "documents").select("doc_id", "text"))
     words = F.expr(r"trim(regexp_replace(coalesce(text, ''), '[\\x09-\\x0D ]+', ' '))")
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def token_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's BPE ids and of the text they decode to."""
+    ship_package(spark)
+    docs, tokenizer = read_table(spark, root, "documents"), _tokenizer("byte_bpe_50k.json")
+    decoded = bpe.decode(bpe.encode(docs.select("doc_id", "text"), tokenizer), tokenizer)
+    return decoded.select("doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
+                          F.sha2("ids", 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def licence_notices(spark: SparkSession, root: str) -> DataFrame:
+    """Every paragraph that puts a document under a licence, with the licence's family."""
+    docs = read_table(spark, root, "documents")
+    return licences.find_licences(docs, licences.train(docs))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The five nearest vectors to every fiftieth one, by cosine."""
+    ship_package(spark)
+    return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
