@@ -25,8 +25,9 @@ MASKS = [WIDE, WIDE, WIDE] + [COUNTERS] * (len(SHIFTS) * len(SEEDS))
 
 
 def paragraphs(text: Column) -> Column:
-    """The text cut after every line break and every sentence end; together the parts are the text."""
-    return F.filter(F.split(F.coalesce(text, F.lit("")), r"(?<=[\n.!?])"), lambda p: p != "")
+    """The lines of a text, long ones cut at the sentence ends after every 60 characters; together they are the text."""
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{0,59}[^.!?\n]*(?:[.!?]+|\n|$)"), F.lit(0))
+    return F.filter(parts, lambda p: p != "")
 
 
 def _once(value: Column, use) -> Column:
