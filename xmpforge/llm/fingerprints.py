@@ -25,8 +25,11 @@ MASKS = [WIDE, WIDE, WIDE] + [COUNTERS] * (len(SHIFTS) * len(SEEDS))
 
 
 def paragraphs(text: Column) -> Column:
-    """The lines of a text, long ones cut at the sentence ends after every 60 characters; together they are the text."""
-    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{0,59}[^.!?\n]*(?:[.!?]+\n?|\n|$)"), F.lit(0))
+    """The lines of a text, together the text itself.
+
+    A line is cut at the first sentence end after 40 characters, or after 120 where there is none.
+    """
+    parts = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\n]{0,39}[^.!?\n]{0,80}[.!?]*\n?"), F.lit(0))
     return F.filter(parts, lambda p: p != "")
 
 
