@@ -39,8 +39,11 @@ TEMPLATES = {
         http://mozilla.org/MPL/2.0/.""",
 }
 FAMILIES = ("none", *TEMPLATES)
+# Every sentence of the templates has one of these; other paragraphs are not looked at.
+TERMS = r"(?i)licen[sc]e|\bcc0?\b|gnu|software|redistribut|\bmpl\b|\bbsd\b"
 HASHED_FEATURES = 1 << 14
-# Paragraphs of the corpus that a fit takes as examples of no licence, at most.
+# Documents and paragraphs of the corpus that a fit takes as examples of no licence, at most.
+OTHER_DOCUMENTS = 500
 OTHER_PARAGRAPHS = 6_000
 # Share of other paragraphs that may pass the classifier before the comparison, and the wording to share.
 FALSE_ALARMS = 0.002
@@ -91,11 +94,13 @@ def template_sentences(spark: SparkSession) -> DataFrame:
 def train(docs: DataFrame) -> LicenceModel:
     """Fit on template sentences, whole, cut short and between other words, and on paragraphs of ``docs``.
 
-    At most ``OTHER_PARAGRAPHS`` paragraphs, those with the least hashes, stand for "none".
+    At most ``OTHER_PARAGRAPHS`` paragraphs of ``OTHER_DOCUMENTS`` documents, those with the least
+    hashes, stand for "none".
     """
     spark = docs.sparkSession
     labels = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
-    others = (paragraphs(docs.select("doc_id", "text")).where(~F.lower("paragraph").rlike(r"licen[sc]e|copyright"))
+    chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(OTHER_DOCUMENTS)
+    others = (paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")).where(~F.lower("paragraph").rlike(r"licen[sc]e|copyright"))
               .select("paragraph").orderBy(F.xxhash64("paragraph")).limit(OTHER_PARAGRAPHS)
               .select(F.lit(0.0).alias("label"), "paragraph"))
     variants = (template_sentences(spark).crossJoin(spark.range(12)).select(
@@ -121,7 +126,8 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     known = {family: F.array(*map(F.lit, triples)) for family, triples in (
         template_sentences(docs.sparkSession).groupBy("family")
         .agg(F.array_distinct(F.flatten(F.collect_list(_triples(_words(F.col("paragraph"))))))).collect())}
-    scored = model.classifier.transform(_with_features(paragraphs(docs)))
+    named = paragraphs(docs.where(F.col("text").rlike(TERMS))).where(F.col("paragraph").rlike(TERMS))
+    scored = model.classifier.transform(_with_features(named))
     likely = (scored.where("prediction > 0")
               .withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
               .withColumn("probability", 1 - vector_to_array("probability")[0])
