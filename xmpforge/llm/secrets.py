@@ -131,10 +131,10 @@ def mask_secrets(docs: DataFrame, model: RandomForestClassificationModel, path:
         transform(arrays_zip({gaps}, {values}, slice({gaps}, 2, 1000000000)),
             y -> named_struct('gap', y.`0`, 'value', y.`1`, 'next', y.`2`)),
         z -> named_struct('gap', z.gap, 'value', z.value, 'score', if(z.value is null, null, {score})))""")
-    masked = f"""array_join(transform(parts, p -> concat(p.gap, case when p.value is null then ''
+    masked = f"""array_join(transform(__parts, p -> concat(p.gap, case when p.value is null then ''
         when p.score >= {least}D then '{MASK}' else p.value end)), '')"""
-    return (docs.select(*columns).withColumn("parts", F.when(F.expr(f"text rlike '{pattern}'"), parts))
-            .select(*(F.expr(f"if(parts is null, text, {masked})").alias(c) if c == "text" else F.col(f"`{c}`")
+    return (docs.select(*columns).withColumn("__parts", F.when(F.expr(f"text rlike '{pattern}'"), parts))
+            .select(*(F.expr(f"if(__parts is null, text, {masked})").alias(c) if c == "text" else F.col(f"`{c}`")
                       for c in columns),
-                    F.expr("""coalesce(transform(filter(parts, p -> p.value is not null),
+                    F.expr("""coalesce(transform(filter(__parts, p -> p.value is not null),
                         p -> named_struct('value', p.value, 'score', p.score)), array())""").alias("findings")))

@@ -31,6 +31,8 @@ MAX_SHARD = 5_000
 # An odd factor and its inverse modulo 2^64: hashes of word ranges come from sums over prefixes.
 FACTOR = 0x9E3779B97F4A7C15
 INVERSE = pow(FACTOR, -1, 1 << 64)
+# A column that no input should have.
+MARKS = "__repeated_passages"
 WORD = re.compile(rb"[^ \t-\r]+")
 
 
@@ -226,7 +228,7 @@ def _remove(window: int, columns: list[str]):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            done = [cut(t, m or []) for t, m in zip(utf8(batch.column("text")), batch.column("marks").to_pylist())]
+            done = [cut(t, m or []) for t, m in zip(utf8(batch.column("text")), batch.column(MARKS).to_pylist())]
             missing = np.array(batch.column("text").is_null())
             texts = pa.array([d[0] for d in done], pa.binary(), mask=missing).cast(pa.string())
             yield pa.RecordBatch.from_arrays(
@@ -271,10 +273,10 @@ def remove_repeated_passages(docs: DataFrame, window: int = 20) -> DataFrame:
               .repartition("shard").sortWithinPartitions("shard", "doc_id", "start"))
     matched = shards.mapInArrow(_match_passages(window), marks.schema)
     by_doc = marks.union(matched).groupBy("doc_id").agg(
-        F.collect_list(F.struct("start", "windows", "content")).alias("marks"))
+        F.collect_list(F.struct("start", "windows", "content")).alias(MARKS))
 
     schema = docs.schema.add("n_words", "long").add("n_removed", "long")
-    nothing = F.lit(None).cast(by_doc.schema["marks"].dataType)
-    marked = named.join(by_doc, "doc_id", "left").select(*columns, "marks")
-    return marked.union(docs.where("doc_id is null").withColumn("marks", nothing)).mapInArrow(
+    nothing = F.lit(None).cast(by_doc.schema[MARKS].dataType)
+    marked = named.join(by_doc, "doc_id", "left").select(*columns, MARKS)
+    return marked.union(docs.where("doc_id is null").withColumn(MARKS, nothing)).mapInArrow(
         _remove(window, columns), schema)
