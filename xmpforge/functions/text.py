@@ -29,6 +29,11 @@ def xml_attr_sql(value: str) -> str:
             f"'\\t', '&#x9;'), '\\n', '&#xA;')")
 
 
+def xml_characters(text: Column) -> Column:
+    """The text without control characters and others that XML 1.0 forbids."""
+    return F.regexp_replace(text, r"[^\t\n\r\x20-\x{D7FF}\x{E000}-\x{FFFD}\x{10000}-\x{10FFFF}]", "")
+
+
 def clean_description(description: str) -> Column:
     return F.expr(clean_description_sql(ident(description)))
 

@@ -24,13 +24,13 @@ MICROS_PER_DAY = 86_400_000_000
 
 # Fixed-offset zone notation accepted next to zone names: 'UTC', then a sign,
 # one or two hour digits and optionally ':' with two minute digits.
-FIXED_ZONE_PATTERN = r"^UTC([+-])([0-9]{1,2})(:([0-5][0-9]))?$"
+FIXED_ZONE_PATTERN = r"^UTC([+-])([0-9]{1,2})(:([0-5][0-9]))?\z"
 MAX_FIXED_HOURS = 14
 
-# Entries of the system time-zone database that are not zones the JVM's
-# rules provider accepts (a local-system alias, a placeholder and one legacy
-# alias); they are treated as unresolvable.
+# Entries of the system time-zone database that the JVM's rules provider lacks:
+# a local-system alias, which names no zone, and two that it has under other names.
 _NOT_JVM_ZONES = {"localtime", "Factory", "ROC"}
+_JVM_NAMES = {"factory": "Etc/UTC", "roc": "Asia/Taipei"}
 
 
 @functools.lru_cache(maxsize=1)
@@ -46,7 +46,7 @@ def zone_table(spark: SparkSession) -> DataFrame:
     One row per zone of the tz database (about 600), so it is always safe
     to broadcast.
     """
-    return spark.createDataFrame([(n.lower(), n) for n in zone_names()],
+    return spark.createDataFrame([(n.lower(), n) for n in zone_names()] + list(_JVM_NAMES.items()),
                                  "zone_key string, zone_name string")
 
 

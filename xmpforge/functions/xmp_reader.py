@@ -114,17 +114,12 @@ def gps_degrees(text: str | None) -> float | None:
 
 
 def rating_value(text: str | None) -> int | None:
-    if text is None:
-        return None
-    t = text.strip()
+    """A whole number that fits a 32-bit column; anything else is null."""
     try:
-        return int(t)
+        value = float((text or "").strip())
     except ValueError:
-        try:
-            f = float(t)
-        except ValueError:
-            return None
-        return int(f) if f.is_integer() else None
+        return None
+    return int(value) if value.is_integer() and abs(value) < 2 ** 31 else None
 
 
 def _alternatives(el: ET.Element) -> tuple[str | None, list[tuple[str | None, str]]]:

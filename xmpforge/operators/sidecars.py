@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from xmpforge.functions import gps, times
+from xmpforge.functions.text import xml_characters
 from xmpforge.functions.xmp_reader import read_sidecar
 from xmpforge.functions.xmp_writer import render_document_sql
 from xmpforge.operators.partitioning import spread_for_tasks
@@ -120,7 +121,10 @@ def path_winners(records: DataFrame, order: Column, keep_empty: bool = False) ->
 
 
 def struct_of_record() -> Column:
-    return F.struct(*[field(n).alias(n) for n in RECORD_VALUE_FIELDS])
+    """The record's values, without the characters that no XML document may hold."""
+    clean = {"Description": xml_characters(field("Description")), "ImageDescription": xml_characters(field("ImageDescription")),
+             "TagsList": F.transform(field("TagsList"), xml_characters)}
+    return F.struct(*[clean.get(n, field(n)).alias(n) for n in RECORD_VALUE_FIELDS])
 
 
 def staged_merge(winners: DataFrame, parsed: DataFrame) -> DataFrame:
@@ -232,8 +236,7 @@ def current_sidecars(staged: DataFrame) -> DataFrame:
 def _unified(old: bytes | None, new: bytes | None) -> list[str]:
     a = (old or b"").decode("utf-8", "replace").splitlines()
     b = (new or b"").decode("utf-8", "replace").splitlines()
-    lines = list(difflib.unified_diff(a, b, n=2, lineterm=""))
-    return [ln for ln in lines if not ln.startswith(("---", "+++"))]
+    return list(difflib.unified_diff(a, b, n=2, lineterm=""))[2:]  # the first two name the files
 
 
 def _diff_batches(batches):

@@ -2,8 +2,8 @@
 
 Tags are attached to assets through the ``tag_asset`` link table, which is
 the largest catalog table and is skewed: a few library-wide tags (such as
-'Favorites') hold a large share of all links. Joins with ``tag`` broadcast it
-only after a bounded size check; every aggregation groups by a key whose
+'Favorites') hold a large share of all links. Spark picks the join with ``tag``
+by its size in bytes and splits hot keys; every aggregation groups by a key whose
 groups stay small (the asset) or aggregates partially before the shuffle.
 """
 
@@ -18,7 +18,6 @@ from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
 from xmpforge.functions.text import STRIP_CHARS_CLASS
-from xmpforge.operators.broadcast import broadcast_if_small
 from xmpforge.operators.selection import select_assets
 
 # Below this many links a tag's approximate usage is replaced by its exact count.
@@ -33,7 +32,7 @@ def link_values(tag_asset: DataFrame, tag: DataFrame) -> DataFrame:
 
     The value is null when the tag is missing or its value is null.
     """
-    tags = broadcast_if_small(tag.select(F.col("id").alias("tagsId"), "value"))
+    tags = tag.select(F.col("id").alias("tagsId"), "value")
     return tag_asset.select("assetsId", "tagsId").join(tags, "tagsId", "left")
 
 
@@ -90,8 +89,7 @@ def dangling_tag_links(asset: DataFrame, tag_asset: DataFrame, tag: DataFrame) -
 
     Trashed assets still exist. ``missing`` is 'tag', 'asset' or 'both'.
     """
-    tags = broadcast_if_small(tag.select(F.col("id").alias("tagsId"),
-                                         F.lit(True).alias("tag_found")))
+    tags = tag.select(F.col("id").alias("tagsId"), F.lit(True).alias("tag_found"))
     assets = asset.select(F.col("id").alias("assetsId"), F.lit(True).alias("asset_found"))
     links = (tag_asset.select("assetsId", "tagsId")
              .join(tags, "tagsId", "left").join(assets, "assetsId", "left"))
@@ -208,9 +206,8 @@ def tag_path_mismatch(tag: DataFrame) -> DataFrame:
     value contains '/'; 'prefix': the value is not the parent's value, '/',
     and its own last segment.
     """
-    parents = broadcast_if_small(tag.select(F.col("id").alias("parentId"),
-                                            F.col("value").alias("parent_value"),
-                                            F.lit(True).alias("parent_found")))
+    parents = tag.select(F.col("id").alias("parentId"), F.col("value").alias("parent_value"),
+                         F.lit(True).alias("parent_found"))
     t = tag.filter(F.col("value").isNotNull()).select("id", "value", "parentId")
     joined = t.join(parents, "parentId", "left")
     last = F.regexp_extract(F.col("value"), r"[^/]*$", 0)

@@ -32,6 +32,9 @@ LATEST_MANIFEST_RUN = "manifests/run-2026-12-20/"
 # Start of the re-export window of the streaming queue.
 REEXPORT_SINCE = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
+# Condition of the export of recent uploads; a double-quoted name is a column.
+UPLOADED_SINCE = "\"createdAt\" >= '2025-10-10'"
+
 
 def _records(spark: SparkSession, root: str, with_id: bool = False) -> DataFrame:
     return records.export_records(read_catalog(spark, root), with_id=with_id)
@@ -58,6 +61,18 @@ def export_records(spark: SparkSession, root: str) -> DataFrame:
     return _records(spark, root)
 
 
+def export_records_known(spark: SparkSession, root: str) -> DataFrame:
+    """The export's default: only assets whose catalog row names a sidecar path."""
+    return records.export_records(read_catalog(spark, root), target="known").withColumnRenamed(
+        "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
+
+
+def export_records_filtered(spark: SparkSession, root: str) -> DataFrame:
+    """The export of assets uploaded since ``UPLOADED_SINCE``, by a condition over asset columns."""
+    return records.export_records(read_catalog(spark, root), condition=UPLOADED_SINCE).withColumnRenamed(
+        "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
+
+
 def live_assets(spark: SparkSession, root: str) -> DataFrame:
     return _live_assets(read_table(spark, root, "asset"))
 
