@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from xmpforge.functions.text import STRIP_CHARS_CLASS
 from xmpforge.operators.selection import select_assets
+from xmpforge.session import materialize
 
 # Below this many links a tag's approximate usage is replaced by its exact count.
 EXACT_BELOW = 100
@@ -177,26 +178,25 @@ def tag_value_variants(tag: DataFrame) -> DataFrame:
 def tag_ancestry(tag: DataFrame) -> DataFrame:
     """``(id, ancestorId, depth)``: every tag reachable through parent links.
 
-    A recursive query walks one parent step per iteration. A parent id that
-    names no tag ends the chain. Each chain carries the ancestors it has seen,
-    so a cycle stops after reaching a tag again (a tag may be its own
-    ancestor) and each ancestor is listed once, at its smallest depth.
+    A parent id that names no tag ends the chain. In a cycle each ancestor is
+    listed once, at its smallest depth, and a tag may be its own ancestor.
+
+    Every round doubles the depth reached: ancestors at exactly the current
+    depth are joined with their own ancestors. The rounds end when none is
+    added, so a chain of any length takes few of them.
     """
-    spark = tag.sparkSession
-    edges = tag.select("id", "parentId")
-    return spark.sql(
-        """
-        WITH RECURSIVE chain(id, ancestorId, depth, seen) AS (
-          SELECT e.id, e.parentId, 1, array(e.parentId)
-          FROM {edges} e JOIN {edges} p ON e.parentId = p.id
-          UNION ALL
-          SELECT c.id, e.parentId, c.depth + 1, array_append(c.seen, e.parentId)
-          FROM chain c JOIN {edges} e ON c.ancestorId = e.id
-          JOIN {edges} p ON e.parentId = p.id
-          WHERE NOT array_contains(c.seen, e.parentId)
-        )
-        SELECT id, ancestorId, min(depth) AS depth FROM chain GROUP BY id, ancestorId
-        """, edges=edges).select("id", "ancestorId", F.col("depth").cast("int"))
+    links = tag.select("id", F.col("parentId").alias("ancestorId")).where("ancestorId is not null").distinct()
+    known = tag.select(F.col("id").alias("ancestorId")).distinct()
+    reached = materialize(links.join(known, "ancestorId", "left_semi").select("id", "ancestorId", F.lit(1).alias("depth")))
+    count, depth = reached.count(), 1
+    while True:
+        above = reached.select(F.col("id").alias("middle"), "ancestorId", F.col("depth").alias("further"))
+        longer = (reached.where(F.col("depth") == depth).select("id", F.col("ancestorId").alias("middle"))
+                  .join(above, "middle").select("id", "ancestorId", (F.col("further") + depth).alias("depth")))
+        reached = materialize(reached.union(longer).groupBy("id", "ancestorId").agg(F.min("depth").alias("depth")))
+        before, count, depth = count, reached.count(), 2 * depth
+        if count == before:
+            return reached
 
 
 def tag_path_mismatch(tag: DataFrame) -> DataFrame:
