@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from xmpforge.functions import times, xmp_reader
 from xmpforge.functions.text import xml_characters
 from xmpforge.operators import sidecars
+from xmpforge.plans import apply
 from xmpforge.sources import sidecar_store
 
 
@@ -39,3 +40,10 @@ def test_long_names_are_written_and_bad_ones_reported(tmp_path):
     name = "/" + "n" * 229
     assert sidecar_store._write_one(str(tmp_path), name, b"x", None) == ("written", None)
     assert (tmp_path / name[1:]).read_bytes() == b"x"
+
+
+def test_a_stopped_save_does_not_block_the_next(spark, tmp_path):
+    (tmp_path / "plan" / "stopped" / "_temporary").mkdir(parents=True)
+    first = apply._saved(spark, spark.range(3), str(tmp_path / "plan"))
+    again = apply._saved(spark, spark.range(9), str(tmp_path / "plan"))
+    assert first.count() == again.count() == 3
