@@ -156,16 +156,18 @@ def test_bpe_ids_match_the_library_and_decode_to_the_text(docs, texts, nothing):
 def test_long_words_merge_as_short_ones():
     vocabulary = bpe.Vocabulary(tokenizer_path("byte_bpe_50k.json"))
     draw = random.Random(3)
-    for _ in range(300):
-        word = bytes(draw.choices(b"theandio", k=draw.randint(1, 40)))
-        assert vocabulary.merge(word) == vocabulary._merge_long([vocabulary.single[b] for b in word])
+    words = [bytes(draw.choices(b"theandio", k=draw.randint(1, 60))) for _ in range(300)]
+    for word, ids in zip(words, vocabulary.merge(words)):
+        assert np.frombuffer(ids, "<u4").tolist() == vocabulary._merge_long([vocabulary.single[b] for b in word])
+    assert vocabulary.merge([]) == []
 
 
 def test_lexicon_shares_endings_and_finds_only_its_words():
     entries = {b"walking": [1, 2], b"talking": [3], b"talk": [4, 5, 6], b"": [7]}
     lexicon = bpe.Lexicon(bpe.compile_lexicon(entries))
-    assert {w: list(lexicon.find(w)) for w in entries} == entries
-    assert lexicon.find(b"wal") is None and lexicon.find(b"talks") is None
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in lexicon.find(list(entries))] == list(entries.values())
+    assert lexicon.find([b"wal", b"talks", b"x" * 300]) == [None] * 3
+    assert bpe.Lexicon(bpe.compile_lexicon({})).find([b"talk", b""]) == [None] * 2
     assert len(lexicon.final) < sum(map(len, entries))
 
 
