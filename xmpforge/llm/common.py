@@ -25,13 +25,13 @@ def save_table(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def text_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into slices of about ``SLICE_BYTES`` of text each (one row at least)."""
+def text_slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into slices of about ``limit`` bytes of text each (one row at least)."""
     for batch in batches:
         sizes = pc.binary_length(batch.column(column)).fill_null(0).to_pylist()
         start = total = 0
         for i, size in enumerate(sizes):
-            if i > start and total + size > SLICE_BYTES:
+            if i > start and total + size > limit:
                 yield batch.slice(start, i - start)
                 start, total = i, 0
             total += size
