@@ -57,6 +57,12 @@ def test_arrays_hold_every_record_once(spark, scratch):
     assert len(parsed) == 3
 
 
+def test_array_documents_have_a_bounded_size(spark):
+    rows = spark.createDataFrame([RECS[0]] * 23, REC_SCHEMA).repartition(5)
+    docs = mio.manifest_arrays(rows, size=10).collect()
+    assert sorted((d.shard, len(json.loads(d.json))) for d in docs) == [(0, 10), (1, 10), (2, 3)]
+
+
 def test_line_validation():
     # Made-up saved manifest lines, one per kind of defect.
     cases = {
@@ -68,6 +74,10 @@ def test_line_validation():
         '{"SourceFile": "/a", "Rating": "3"}': "bad_type",
         '{"SourceFile": "/a", "TagsList": "a,b"}': "bad_type",
         '{"SourceFile": "/a", "Rating": true}': "bad_type",
+        '{"SourceFile": "/a", "Description": "\\ud800"}': "not_json",
+        '{"SourceFile": "/a", "GPSLatitude": NaN}': "not_json",
+        '{"SourceFile": "/a", "Zzz": ' + "[" * 100_000 + "]" * 100_000 + "}": "not_json",
+        '{"SourceFile": "/a", "GPSLatitude": ' + "9" * 400 + "}": "bad_type",
     }
     for text, reason in cases.items():
         assert mio.parse_manifest_line(text)["reason"] == reason, text

@@ -266,6 +266,7 @@ def read_sidecar(content: bytes | None) -> dict:
         if key not in foreign_keys:
             foreign_keys.append(key)
 
+    kept: set[ET.Element] = set()  # descriptions inside a foreign property, which keeps them whole
     for desc in descriptions:
         for k, v in desc.attrib.items():
             key = _qname(k)
@@ -274,7 +275,7 @@ def read_sidecar(content: bytes | None) -> dict:
             field = MANAGED.get(key)
             if field is None:
                 # An attribute can appear once on the rewritten element: first wins.
-                if all(k != name for name, _ in foreign_attrs):
+                if desc not in kept and all(k != name for name, _ in foreign_attrs):
                     foreign_attrs.append((k, v))
                 note_foreign(key)
             elif key not in seen:
@@ -284,7 +285,9 @@ def read_sidecar(content: bytes | None) -> dict:
             key = _qname(child.tag)
             field = MANAGED.get(key)
             if field is None:
-                foreign_elems.append(child)
+                if desc not in kept:
+                    foreign_elems.append(child)
+                kept.update(child.iter(f"{{{RDF}}}Description"))
                 note_foreign(key)
                 continue
             if key in seen:

@@ -43,6 +43,14 @@ def latest_manifest_records(manifest: DataFrame, source_prefix: str) -> DataFram
             .select("SourceFile", *[F.col("r").getField(n).alias(n) for n in COMPARED_FIELDS]))
 
 
+def compact_manifests(manifest: DataFrame) -> DataFrame:
+    """One saved record per SourceFile over all manifests: the line with the greatest (source, line_no), whole."""
+    order = F.struct("source", "line_no")
+    return (manifest.groupBy("SourceFile")
+            .agg(F.max_by(compared_values(), order).alias("r"), F.max(order).alias("o"))
+            .select("SourceFile", *[F.col("r").getField(n).alias(n) for n in COMPARED_FIELDS], "o.source", "o.line_no"))
+
+
 def latest_catalog_records(records_with_id: DataFrame) -> DataFrame:
     """One export record per SourceFile, the asset with the greatest id winning."""
     return (records_with_id.groupBy("SourceFile")

@@ -50,6 +50,12 @@ def pair_sidecars(records: DataFrame, store: DataFrame) -> DataFrame:
             .select("SourceFile", F.coalesce("found", F.lit(False)).alias("existed"), "size"))
 
 
+def discover_sidecars(asset: DataFrame, sidecar_file: DataFrame) -> DataFrame:
+    """``(id, path, size, modifiedAt)``: stored sidecars of live assets whose catalog row names none."""
+    unknown = select_assets(asset, "unknown").select("id", F.concat("originalPath", F.lit(".xmp")).alias("path"))
+    return unknown.join(sidecar_file.select("path", "size", "modifiedAt"), "path").select("id", "path", "size", "modifiedAt")
+
+
 def working_set(records: DataFrame, store: DataFrame) -> DataFrame:
     """``(path, content, existed)``: stored bytes, or zero bytes for absent paths."""
     files = store.select("path", "content", F.lit(True).alias("found"))

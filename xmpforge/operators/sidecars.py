@@ -70,12 +70,11 @@ def parse_store(sidecar_file: DataFrame) -> DataFrame:
     """Every stored sidecar parsed: status, managed fields and preserved content.
 
     The bytes themselves stay behind; a SHA-256 of them travels instead, for
-    the no-op check. The documents are spread over the task slots by path
-    before parsing (``spread_for_tasks``).
+    the no-op check. Documents are parsed where they are read.
     """
     src = sidecar_file.select("path", "size", F.sha2("content", 256).alias("content_sha"),
                               "content")
-    return spread_for_tasks(src, "path").mapInArrow(_parse_batches, PARSED_SCHEMA)
+    return src.mapInArrow(_parse_batches, PARSED_SCHEMA)
 
 
 def extract_sidecar_fields(sidecar_file: DataFrame) -> DataFrame:
@@ -116,8 +115,8 @@ def path_winners(records: DataFrame, order: Column, keep_empty: bool = False) ->
         records = records.filter(F.col("SourceFile") != "")
     return (records
             .groupBy(F.col("SourceFile").alias("path"))
-            .agg(F.max_by(rec, order).alias("w"))
-            .select("path", *[F.col(f"w.{n}").alias(f"w_{n}") for n in RECORD_VALUE_FIELDS]))
+            .agg(F.max_by(rec, order).alias("w"), F.max(order).alias("w_order"))
+            .select("path", "w_order", *[F.col(f"w.{n}").alias(f"w_{n}") for n in RECORD_VALUE_FIELDS]))
 
 
 def struct_of_record() -> Column:
@@ -214,14 +213,31 @@ DRIFT_TEXTS = (
 )
 
 
-def sidecar_drift(staged: DataFrame) -> DataFrame:
+def sidecar_drift(staged: DataFrame, with_order: bool = False) -> DataFrame:
     """``(path, field, stored, wanted)`` for managed fields an existing file has wrong."""
     pairs = ", ".join(f"named_struct('field', '{n}', 'stored', {a}, 'wanted', {b})"
                       for n, a, b in DRIFT_TEXTS)
     return (staged.filter(F.col("status") == "ok")
-            .selectExpr("path", f"explode(array({pairs})) AS d")
+            .selectExpr("path", "w_order", f"explode(array({pairs})) AS d")
             .filter(~F.col("d.stored").eqNullSafe(F.col("d.wanted")))
-            .select("path", "d.field", "d.stored", "d.wanted"))
+            .select("path", "d.field", "d.stored", "d.wanted", *(["w_order"] if with_order else [])))
+
+
+def overwrite_risks(staged: DataFrame, sidecar_file: DataFrame, asset: DataFrame, asset_exif: DataFrame) -> DataFrame:
+    """Stored values that an export would replace although the file is newer than the catalog's data.
+
+    ``staged`` has winners chosen by asset id. Gives the columns of
+    ``sidecar_drift``, ``modifiedAt`` of the file and ``catalogUpdatedAt``,
+    the later change of the winner's asset and EXIF rows.
+    """
+    changed = (asset.select(F.col("id").alias("w_order"), F.col("updatedAt").alias("_asset"))
+               .join(asset_exif.select(F.col("assetId").alias("w_order"), F.col("updatedAt").alias("_exif")),
+                     "w_order", "left")
+               .select("w_order", F.greatest("_asset", "_exif").alias("catalogUpdatedAt")))
+    return (sidecar_drift(staged, with_order=True).filter(F.col("stored").isNotNull())
+            .join(changed, "w_order").join(sidecar_file.select("path", "modifiedAt"), "path")
+            .filter(F.col("modifiedAt") > F.col("catalogUpdatedAt"))
+            .select("path", "field", "stored", "wanted", "modifiedAt", "catalogUpdatedAt"))
 
 
 def has_drift() -> Column:

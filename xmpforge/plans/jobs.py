@@ -14,14 +14,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from xmpforge.operators import manifests, reconcile, records, sidecars, tags
+from xmpforge.operators.partitioning import positions
 from xmpforge.operators.selection import live_assets as _live_assets
 from xmpforge.plans import apply, planning
-from xmpforge.session import shared_work_dir
+from xmpforge.session import materialize, shared_work_dir
 from xmpforge.sources import manifest as manifest_io
 from xmpforge.sources import sidecar_store
 from xmpforge.sources.catalog import read_catalog, read_table, snapshot_catalog, table_path
@@ -73,6 +75,14 @@ def export_records_filtered(spark: SparkSession, root: str) -> DataFrame:
         "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
 
 
+def incremental_export(spark: SparkSession, root: str) -> DataFrame:
+    """The present records of assets that the change log says changed since ``REEXPORT_SINCE``."""
+    catalog = read_catalog(spark, root)
+    changed = audit.changed_assets(catalog.asset, read_table(spark, root, "asset_audit"), REEXPORT_SINCE)
+    return records.export_records(replace(catalog, asset=changed)).withColumnRenamed(
+        "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
+
+
 def live_assets(spark: SparkSession, root: str) -> DataFrame:
     return _live_assets(read_table(spark, root, "asset"))
 
@@ -182,6 +192,11 @@ def absent_sidecars(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.absent_sidecars(_records(spark, root), _store(spark, root))
 
 
+def discover_sidecars(spark: SparkSession, root: str) -> DataFrame:
+    """Sidecars that exist but that the catalog doesn't know, each with its asset."""
+    return reconcile.discover_sidecars(read_table(spark, root, "asset"), _store(spark, root))
+
+
 def pair_sidecars(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.pair_sidecars(_records(spark, root), _store(spark, root))
 
@@ -252,6 +267,12 @@ def sidecar_drift(spark: SparkSession, root: str) -> DataFrame:
     return sidecars.sidecar_drift(_staged(spark, root))
 
 
+def overwrite_risks(spark: SparkSession, root: str) -> DataFrame:
+    """Values edited in sidecars after the catalog last changed, which an export would replace."""
+    return sidecars.overwrite_risks(_staged(spark, root), _store(spark, root), read_table(spark, root, "asset"),
+                                    read_table(spark, root, "asset_exif"))
+
+
 def current_sidecars(spark: SparkSession, root: str) -> DataFrame:
     return sidecars.current_sidecars(_staged(spark, root))
 
@@ -308,16 +329,38 @@ def sidecar_table_upsert(spark: SparkSession, root: str) -> DataFrame:
 def manifest_jsonl(spark: SparkSession, root: str) -> DataFrame:
     """Write the JSON Lines manifest below the shared folder; return its lines."""
     out = os.path.join(shared_work_dir(spark, "manifest"), "jsonl")
-    manifest_io.write_manifest_jsonl(_records(spark, root), out)
-    return manifest_io.record_json(_records(spark, root))
+    return manifest_io.write_manifest_jsonl(_records(spark, root), out)
 
 
 def manifest_arrays(spark: SparkSession, root: str) -> DataFrame:
-    """Write one array document per shard below the shared folder; return the documents."""
-    recs = _records(spark, root)
+    """Write JSON array documents of bounded size below the shared folder; return them."""
     out = os.path.join(shared_work_dir(spark, "manifest"), "arrays")
-    manifest_io.write_manifest_arrays(recs, out)
-    return manifest_io.manifest_arrays(recs)
+    return manifest_io.write_manifest_arrays(_records(spark, root), out)
+
+
+def ordered_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Write the manifest in order of the original files' paths, to compare runs line by line."""
+    recs = _records(spark, root, with_id=True)
+    lines = recs.select("id", "SourceFile", manifest_io.record_object().alias("json"))
+    originals = read_table(spark, root, "asset").select("id", "originalPath")
+    ordered = materialize(positions(lines.join(originals, "id"), "originalPath", "id")
+                          .select("position", "id", "SourceFile", "json"), "ordered-manifest")
+    (ordered.repartitionByRange("position").sortWithinPartitions("position").select("json")
+     .write.text(os.path.join(shared_work_dir(spark, "manifest"), "ordered")))
+    return ordered
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The usable lines of all saved manifests as typed records."""
+    return _manifest(spark, root).withColumnRenamed("XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
+
+
+def compact_manifests(spark: SparkSession, root: str) -> DataFrame:
+    """Merge all saved manifests into one with each path's newest record; write it as JSON Lines."""
+    newest = materialize(manifests.compact_manifests(_manifest(spark, root)), "compact-manifest")
+    manifest_io.record_json(newest).select("json").write.text(
+        os.path.join(shared_work_dir(spark, "manifest"), "compact"))
+    return newest.withColumnRenamed("XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
 
 
 def _manifest(spark: SparkSession, root: str) -> DataFrame:

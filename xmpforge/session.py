@@ -67,9 +67,18 @@ def shared_work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(base, f"{name}-{uuid.uuid4().hex[:12]}")
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Cut lineage with a reliable checkpoint in the shared folder."""
-    return df.checkpoint(eager=True)
+def materialize(df: DataFrame, name: str = "table") -> DataFrame:
+    """Write ``df`` below the shared folder and read it back, so that it is computed once."""
+    path = shared_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def finished_tables(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders matching ``pattern`` whose write has finished, on any storage that Spark reads."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(f"{pattern}/_SUCCESS")
+    files = marker.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return sorted(found.getPath().getParent().toString() for found in files.globStatus(marker) or [])
 
 
 def ship_package(spark: SparkSession) -> None:

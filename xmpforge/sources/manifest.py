@@ -4,8 +4,8 @@ A manifest is what the export stage hands to the sidecar stage: one JSON
 object per record, with null fields left out. Two forms are written:
 
 * JSON Lines: one object per line, written in parallel as text parts.
-* Array documents: records sharded by a hash of their sidecar path, one
-  JSON array per shard, so no single document grows with the library.
+* Array documents: JSON arrays with a bounded number of records each, so
+  no single document grows with the library.
 
 Saved manifests arrive as lines of text (``manifest_line``: source file,
 line number, text). Reading them validates each line strictly; lines that
@@ -18,70 +18,59 @@ import json
 import math
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
+from xmpforge.operators.partitioning import positions
 from xmpforge.operators.records import OFFSET_FIELD, RECORD_FIELDS, field
+from xmpforge.session import materialize
 
-MANIFEST_SHARDS = 64
+DOCUMENT_RECORDS = 10_000
 
 STRING_KEYS = ("Description", "ImageDescription", "DateTimeOriginal", OFFSET_FIELD)
 NUMBER_KEYS = ("GPSLatitude", "GPSLongitude")
 
 
+def record_object() -> Column:
+    """A record as one JSON object without null keys."""
+    return F.to_json(F.struct(*[field(n) for n in RECORD_FIELDS]), {"ignoreNullFields": "true"})
+
+
 def record_json(records: DataFrame) -> DataFrame:
-    """``(SourceFile, json)``: each record as one JSON object without null keys."""
-    obj = F.struct(*[field(n) for n in RECORD_FIELDS])
-    return records.select("SourceFile",
-                          F.to_json(obj, {"ignoreNullFields": "true"}).alias("json"))
+    """``(SourceFile, json)`` of each record."""
+    return records.select("SourceFile", record_object().alias("json"))
 
 
 def write_manifest_jsonl(records: DataFrame, out_dir: str) -> DataFrame:
     """Write records as JSON Lines text parts under ``out_dir``; returns the lines.
 
     An empty export writes an empty manifest (the folder and its success
-    marker) and succeeds.
+    marker) and succeeds. The lines are saved first, so the export runs once.
     """
-    lines = record_json(records)
+    lines = materialize(record_json(records), "manifest-lines")
     lines.select("json").write.mode("errorifexists").text(out_dir)
     return lines
 
 
-def manifest_arrays(records: DataFrame, shards: int = MANIFEST_SHARDS) -> DataFrame:
-    """``(shard, json)``: one JSON array document per non-empty shard.
+def manifest_arrays(records: DataFrame, size: int = DOCUMENT_RECORDS) -> DataFrame:
+    """``(shard, json)``: JSON array documents of at most ``size`` records each.
 
-    Each document holds the records of one shard, so its size is the
-    library's size divided by ``shards``; raise ``shards`` with the library.
+    Lines are numbered in the order they come in and every ``size`` of them
+    make a document, so a larger library gives more documents, not larger ones.
     """
-    lines = record_json(records).withColumn(
-        "shard", F.pmod(F.xxhash64("SourceFile"), F.lit(shards)).cast("int"))
-    return (lines.groupBy("shard")
-            .agg(F.concat(F.lit("["), F.array_join(F.collect_list("json"), ","), F.lit("]"))
-                 .alias("json")))
+    lines = record_json(records).withColumn("_row", F.monotonically_increasing_id())
+    shard = F.floor((F.col("position") - 1) / size).cast("int")
+    return (positions(lines, "_row").groupBy(shard.alias("shard"))
+            .agg(F.concat(F.lit("["), F.array_join(F.collect_list("json"), ","), F.lit("]")).alias("json")))
 
 
-def write_manifest_arrays(records: DataFrame, out_dir: str,
-                          shards: int = MANIFEST_SHARDS) -> None:
-    """Write one array document per shard under ``out_dir/shard=K/``.
-
-    Elements are streamed to the file line by line (the first opens the
-    array, the last closes it), so no document is built in memory.
-    """
-    lines = record_json(records).withColumn(
-        "shard", F.pmod(F.xxhash64("SourceFile"), F.lit(shards)).cast("int"))
-    w = Window.partitionBy("shard").orderBy("SourceFile", "json")
-    last = Window.partitionBy("shard")
-    framed = (lines.withColumn("_i", F.row_number().over(w))
-              .withColumn("_n", F.count(F.lit(1)).over(last))
-              .select("shard", "SourceFile", "json", "_i",
-                      F.concat(F.when(F.col("_i") == 1, F.lit("[")).otherwise(F.lit("")),
-                               F.col("json"),
-                               F.when(F.col("_i") == F.col("_n"), F.lit("]"))
-                               .otherwise(F.lit(","))).alias("value")))
-    (framed.repartition("shard").sortWithinPartitions("shard", "_i")
-     .select("shard", "value").write.mode("errorifexists").partitionBy("shard").text(out_dir))
+def write_manifest_arrays(records: DataFrame, out_dir: str, size: int = DOCUMENT_RECORDS) -> DataFrame:
+    """Write each array document under ``out_dir/shard=K/``; returns the documents."""
+    documents = materialize(manifest_arrays(records, size), "manifest-arrays")
+    documents.write.mode("errorifexists").partitionBy("shard").text(out_dir)
+    return documents
 
 
 # --- reading saved manifests ---------------------------------------------------
@@ -110,6 +99,15 @@ _ARROW = pa.schema([
 _VALUE_KEYS = [f.name for f in PARSED_MANIFEST.fields[3:]]
 
 
+def _refuse(name: str):
+    raise ValueError(f"{name} is no JSON")
+
+
+def _whole_number(digits: str) -> int | float:
+    """An integer, or an infinite number where no double could hold it."""
+    return int(digits) if len(digits) <= 300 else float(digits)
+
+
 def _is_number(v) -> bool:
     return isinstance(v, (int, float)) and not isinstance(v, bool) and math.isfinite(v)
 
@@ -117,17 +115,20 @@ def _is_number(v) -> bool:
 def parse_manifest_line(text: str | None) -> dict:
     """Validate one saved manifest line; ``reason`` is null when it is usable.
 
-    The text is cleaned of a leading byte order mark and surrounding white
-    space (trailing carriage returns included). Reasons, first that applies:
-    'blank', 'not_json', 'not_object', 'no_source_file', 'bad_type'.
+    The text is cleaned of one leading byte order mark and of the white space
+    that JSON allows at both ends. Reasons, first that applies: 'blank',
+    'not_json' (also for NaN, lone surrogates and nesting too deep to read),
+    'not_object', 'no_source_file', 'bad_type'.
     """
     out = dict.fromkeys(_VALUE_KEYS)
-    cleaned = (text or "").lstrip("\ufeff").strip()
+    cleaned = (text or "").removeprefix("\ufeff").strip(" \t\n\r")
     if not cleaned:
         return dict(out, reason="blank")
     try:
-        value = json.loads(cleaned)
-    except ValueError:
+        value = json.loads(cleaned, parse_constant=_refuse, parse_int=_whole_number)
+        if "\\u" in cleaned:
+            json.dumps(value, ensure_ascii=False).encode()  # fails on a lone surrogate
+    except (ValueError, RecursionError):
         return dict(out, reason="not_json")
     if not isinstance(value, dict):
         return dict(out, reason="not_object")

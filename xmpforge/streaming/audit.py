@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from xmpforge.functions import paths
 from xmpforge.operators.selection import select_assets
+from xmpforge.session import finished_tables
 from xmpforge.sources.catalog import ASSET_AUDIT
 
 MICROS_PER_DAY = 86_400_000_000
@@ -36,9 +37,10 @@ def audit_stream(spark: SparkSession, path: str, files_per_trigger: int | None =
     reader = spark.readStream.schema(ASSET_AUDIT)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    if place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(place).isFile():
+        reader = reader.option("pathGlobFilter", place.getName())
+        path = place.getParent().toString()
     return reader.parquet(path)
 
 
@@ -53,12 +55,8 @@ def _batch_sink(out_dir: str):
     """foreachBatch writer: one committed folder per batch id, written at most once."""
     def write(batch: DataFrame, batch_id: int) -> None:
         batch_dir = os.path.join(out_dir, f"batch={batch_id}")
-        if os.path.isdir(batch_dir) and any(
-                os.path.exists(os.path.join(batch_dir, a, "_SUCCESS"))
-                for a in os.listdir(batch_dir)):
-            return
-        attempt = os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}")
-        batch.write.mode("errorifexists").parquet(attempt)
+        if not finished_tables(batch.sparkSession, f"{batch_dir}/*"):
+            batch.write.parquet(os.path.join(batch_dir, f"attempt={uuid.uuid4().hex[:12]}"))
     return write
 
 
@@ -75,18 +73,10 @@ def _run_update_stream(agg: DataFrame, job_dir: str) -> str:
 
 def _committed_changes(spark: SparkSession, changes: str, schema: str) -> DataFrame:
     """Rows of every committed batch attempt, with their batch id."""
-    if not os.path.isdir(changes):
-        return spark.createDataFrame([], schema + ", batch int")
-    committed = []
-    for b in sorted(os.listdir(changes)):
-        bdir = os.path.join(changes, b)
-        done = sorted(a for a in os.listdir(bdir)
-                      if os.path.exists(os.path.join(bdir, a, "_SUCCESS")))
-        if done:
-            committed.append(os.path.join(bdir, done[0]))
+    committed = {os.path.dirname(attempt): attempt for attempt in finished_tables(spark, f"{changes}/*/*")}
     if not committed:
         return spark.createDataFrame([], schema + ", batch int")
-    return (spark.read.schema(schema).parquet(*committed)
+    return (spark.read.schema(schema).parquet(*committed.values())
             .withColumn("batch", F.regexp_extract(F.col("_metadata.file_path"),
                                                    r"batch=([0-9]+)", 1).cast("int")))
 
@@ -142,6 +132,12 @@ def reexport_queue(latest: DataFrame, asset: DataFrame, since) -> DataFrame:
     return live.join(recent, "id", "inner").select("id", "SourceFile", "changedAt")
 
 
+def changed_assets(asset: DataFrame, audit: DataFrame, since) -> DataFrame:
+    """The assets that the log says were created or updated at or after ``since``, each once."""
+    changes = audit.filter(F.col("action").isin("CREATE", "UPDATE") & (F.col("createdAt") >= F.lit(since).cast("timestamp")))
+    return asset.join(changes.select(F.col("assetId").alias("id")), "id", "left_semi")
+
+
 def late_audit_events(audit: DataFrame, threshold_seconds: int = 3600) -> DataFrame:
     """``(id, assetId, createdAt, loggedAt, delay_seconds)`` for events logged late.
 
