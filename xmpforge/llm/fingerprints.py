@@ -6,8 +6,8 @@ adding or subtracting its vector, and the angle between two fingerprints
 tells how much their documents share.
 
 It is an array of numbers: the count of paragraphs, two wide sums for
-equality, and lanes of small counters, four to a number, that count in how
-many paragraphs a hash bit is set.
+equality, and lanes of counters, two to a number, that count in how many
+paragraphs a hash bit is set.
 """
 
 from __future__ import annotations
@@ -16,11 +16,13 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SEEDS = (11, 23)
-# Sums are kept modulo 2^62, counters modulo 2^14. One spare bit each takes the carry.
+# Sums are kept modulo 2^62, counters modulo 2^30. One spare bit each takes the carry.
 WIDE = (1 << 62) - 1
-LANES = sum(1 << (15 * k) for k in range(4))
-COUNTERS = LANES * ((1 << 14) - 1)
-SHIFTS = range(15)
+COUNTER_BITS = 30
+LANE_STARTS = (0, COUNTER_BITS + 1)
+LANES = sum(1 << start for start in LANE_STARTS)
+COUNTERS = LANES * ((1 << COUNTER_BITS) - 1)
+SHIFTS = range(30)
 MASKS = [WIDE, WIDE, WIDE] + [COUNTERS] * (len(SHIFTS) * len(SEEDS))
 
 
@@ -84,10 +86,11 @@ def to_text(a: Column) -> Column:
 def likeness(a: Column, b: Column) -> Column:
     """From 0 to 1: the cosine between the paragraph counts of two documents, by estimate; 1 if equal."""
     def lean(x: Column) -> Column:
-        """Per hash bit, by how many more paragraphs set it than leave it, from -2^13 to 2^13."""
+        """Per hash bit, by how many more paragraphs set it than leave it, from -2^29 to 2^29."""
+        half = 1 << (COUNTER_BITS - 1)
         lanes = F.flatten(F.transform(F.slice(x, 4, len(MASKS)), lambda v: F.array(
-            *(F.shiftright(v, 15 * k).bitwiseAND(F.lit((1 << 14) - 1)) for k in range(4)))))
-        return F.transform(lanes, lambda c: (F.pmod(2 * c - x[0] + 8192, F.lit(16384)) - 8192).cast("double"))
+            *(F.shiftright(v, start).bitwiseAND(F.lit(2 * half - 1)) for start in LANE_STARTS))))
+        return F.transform(lanes, lambda c: (F.pmod(2 * c - x[0] + half, F.lit(2 * half)) - half).cast("double"))
 
     def product(x: Column, y: Column) -> Column:
         return F.aggregate(F.zip_with(x, y, lambda p, q: p * q), F.lit(0.0), lambda s, v: s + v)
