@@ -248,6 +248,8 @@ def test_licence_notices_are_named_and_other_paragraphs_are_not(spark, docs, not
     assert {(r.doc_id, r.family) for r in rows} == {(1, "mit"), (2, "apache")}
     sentences = licences.template_sentences(spark)
     assert sentences.count() > 20
+    found = licences.find_licences(sentences.selectExpr("family as doc_id", "paragraph as text"), model)
+    assert {(r.family, r.paragraph) for r in sentences.collect()} == {(r.doc_id, r.paragraph) for r in found.collect()}
     assert licences.find_licences(nothing, model).count() == 0
 
 

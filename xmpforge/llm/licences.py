@@ -1,9 +1,10 @@
 """Licence notices in texts: a classifier for paragraphs, confirmed by comparison with templates.
 
-A multinomial logistic regression over hashed word n-grams names the licence
-family of a paragraph or says that there is none. How sure it must be is set
-on paragraphs kept out of the fit. A finding stands only if the paragraph also
-shares its wording with a template of that family.
+A logistic regression over hashed words and word pairs tells notices from
+other paragraphs. It is applied to every paragraph as one SQL expression. How
+sure it must be is set on paragraphs kept out of the fit. What passes is
+compared with the templates of each licence family; where several share as much
+of its wording, a multinomial logistic regression chooses.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import HashingTF, NGram
+from pyspark.ml.feature import CountVectorizer, HashingTF, NGram
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -38,10 +39,10 @@ TEMPLATES = {
         Public License, Version 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         http://mozilla.org/MPL/2.0/.""",
 }
-FAMILIES = ("none", *TEMPLATES)
-# Every sentence of the templates has one of these; other paragraphs are not looked at.
-TERMS = r"(?i)licen[sc]e|\bcc0?\b|gnu|software|redistribut|\bmpl\b|\bbsd\b"
+FAMILIES = tuple(TEMPLATES)
 HASHED_FEATURES = 1 << 14
+# Paragraphs with these may be notices, so no fit takes them as examples of other text.
+NOTICE_WORDS = r"(?i)licen[sc]e|copyright|rights reserved|\b[al]?gpl\b|redistribut"
 # Documents and paragraphs of the corpus that a fit takes as examples of no licence, at most.
 OTHER_DOCUMENTS = 500
 OTHER_PARAGRAPHS = 6_000
@@ -52,10 +53,16 @@ LEAST_SHARED = 0.5
 
 @dataclass(frozen=True)
 class LicenceModel:
-    """A fitted classifier and the probability from which it is believed."""
+    """What tells notices from other paragraphs, and what names their family.
 
-    classifier: LogisticRegressionModel
+    ``weights`` has the log odds that each hashed term adds to ``intercept``.
+    A paragraph is a notice from the probability ``threshold`` on.
+    """
+
+    weights: tuple[float, ...]
+    intercept: float
     threshold: float
+    families: LogisticRegressionModel
 
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
@@ -77,6 +84,24 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hashed.transform(terms).drop("terms")
 
 
+def _buckets(words: Column) -> Column:
+    """The hashed words and word pairs of a paragraph."""
+    def bucket(*parts: Column) -> Column:
+        return F.xxhash64(*parts).bitwiseAND(F.lit(HASHED_FEATURES - 1))
+
+    return F.concat(F.transform(words, lambda w: bucket(w)),
+                    F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("$")))))
+
+
+def _notice_probability(paragraph: Column, weights: tuple[float, ...], intercept: float) -> Column:
+    """How likely a paragraph is a licence notice."""
+    table = F.split(F.lit(" ".join(f"{w:.5g}" for w in weights)), " ").cast("array<double>")
+    # A one-element array names the words for the lambda that reads them, so they are found once.
+    odds = F.transform(F.array(_words(paragraph)), lambda words: F.aggregate(
+        _buckets(words), F.lit(intercept), lambda total, bucket: total + F.get(table, bucket.cast("int"))))[0]
+    return 1 / (1 + F.exp(-odds))
+
+
 def _triples(words: Column) -> Column:
     """Word triples, with marks for both ends so that short notices have some too."""
     framed = F.concat(F.array(F.lit("^")), words, F.array(F.lit("$")))
@@ -91,29 +116,45 @@ def template_sentences(spark: SparkSession) -> DataFrame:
     return paragraphs(spark.range(1).select(F.inline(rows)), "family").drop("paragraph_no")
 
 
+def _known_triples(spark: SparkSession) -> dict[str, Column]:
+    """The word triples of each family's templates."""
+    rows = (template_sentences(spark).groupBy("family")
+            .agg(F.array_distinct(F.flatten(F.collect_list(_triples(_words(F.col("paragraph"))))))).collect())
+    return {family: F.array(*map(F.lit, triples)) for family, triples in rows}
+
+
 def train(docs: DataFrame) -> LicenceModel:
-    """Fit on template sentences, whole, cut short and between other words, and on paragraphs of ``docs``.
+    """Fit on template sentences, whole, in parts and between other words, and on paragraphs of ``docs``.
 
     At most ``OTHER_PARAGRAPHS`` paragraphs of ``OTHER_DOCUMENTS`` documents, those with the least
-    hashes, stand for "none".
+    hashes, stand for no notice.
     """
     spark = docs.sparkSession
-    labels = F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1
     chosen = docs.select("doc_id").orderBy(F.xxhash64("doc_id")).limit(OTHER_DOCUMENTS)
-    others = (paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi")).where(~F.lower("paragraph").rlike(r"licen[sc]e|copyright"))
+    others = (paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
+              .where(~F.col("paragraph").rlike(NOTICE_WORDS))
               .select("paragraph").orderBy(F.xxhash64("paragraph")).limit(OTHER_PARAGRAPHS)
-              .select(F.lit(0.0).alias("label"), "paragraph"))
-    variants = (template_sentences(spark).crossJoin(spark.range(12)).select(
-        labels.cast("double").alias("label"),
-        F.expr("""case when id < 6 then paragraph
-            when id < 9 then array_join(slice(split(paragraph, ' '), 1, greatest(4, int(size(split(paragraph, ' ')) * id / 10))), ' ')
-            else concat('note ', id, ': ', paragraph, ' and more') end""").alias("paragraph")))
-    rows = _with_features(others.union(variants)).withColumn("kept", F.pmod(F.xxhash64("paragraph", F.lit(5)), F.lit(4)) == 0).coalesce(2).cache()
-    model = LogisticRegression(maxIter=15, regParam=1e-3, family="multinomial").fit(rows.where("not kept or label > 0"))
-    sure = model.transform(rows.where("kept and label = 0")).select((1 - vector_to_array("probability")[0]).alias("p"))
-    limit = sure.agg(F.percentile("p", F.lit(1 - FALSE_ALARMS))).first()[0]
+              .select(F.lit(-1.0).alias("family"), "paragraph"))
+    variants = template_sentences(spark).select(
+        (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double").alias("family"),
+        F.explode(F.expr("""concat(array_repeat(paragraph, 6),
+            transform(sequence(1, 3), k -> concat('note ', k, ': ', paragraph, ' and more')),
+            transform(sequence(1, greatest(1, size(split(paragraph, ' ')) - 5), 4),
+                k -> array_join(slice(split(paragraph, ' '), k, 10), ' ')))""")).alias("paragraph"))
+    rows = (others.union(variants).withColumn("label", (F.col("family") >= 0).cast("double"))
+            .withColumn("buckets", _buckets(_words(F.col("paragraph"))).cast("array<string>"))
+            .withColumn("kept", F.pmod(F.xxhash64("paragraph", F.lit(5)), F.lit(4)) == 0).coalesce(2).cache())
+    counted = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASHED_FEATURES).fit(rows)
+    notices = LogisticRegression(maxIter=30, regParam=1e-3).fit(counted.transform(rows.where("not kept or label > 0")))
+    weights = [0.0] * HASHED_FEATURES
+    for bucket, weight in zip(counted.vocabulary, notices.coefficients):
+        weights[int(bucket)] = float(weight)
+    probability = _notice_probability(F.col("paragraph"), tuple(weights), notices.intercept)
+    limit = rows.where("kept and label = 0").agg(F.percentile(probability, F.lit(1 - FALSE_ALARMS))).first()[0]
+    families = LogisticRegression(maxIter=15, regParam=1e-3, family="multinomial").fit(
+        _with_features(rows.where("label > 0").select(F.col("family").alias("label"), "paragraph")))
     rows.unpersist()
-    return LicenceModel(model, max(0.5, limit or 0.0))
+    return LicenceModel(tuple(weights), notices.intercept, max(0.5, limit or 0.0), families)
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
@@ -123,17 +164,15 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     templates have. Null and empty texts have no notices; repeated rows give
     repeated ones.
     """
-    known = {family: F.array(*map(F.lit, triples)) for family, triples in (
-        template_sentences(docs.sparkSession).groupBy("family")
-        .agg(F.array_distinct(F.flatten(F.collect_list(_triples(_words(F.col("paragraph"))))))).collect())}
-    named = paragraphs(docs.where(F.col("text").rlike(TERMS))).where(F.col("paragraph").rlike(TERMS))
-    scored = model.classifier.transform(_with_features(named))
-    likely = (scored.where("prediction > 0")
-              .withColumn("family", F.element_at(F.array(*map(F.lit, FAMILIES)), F.col("prediction").cast("int") + 1))
-              .withColumn("probability", 1 - vector_to_array("probability")[0])
-              .where(F.col("probability") >= model.threshold))
+    known = _known_triples(docs.sparkSession)
+    probability = _notice_probability(F.col("paragraph"), model.weights, model.intercept)
+    notices = paragraphs(docs).where(probability >= model.threshold).withColumn("notice", probability)
+    named = model.families.transform(_with_features(notices)).withColumn("chances", vector_to_array("probability"))
     triples = _triples(_words(F.col("paragraph")))
-    templates = F.coalesce(*(F.when(F.col("family") == family, known[family]) for family in TEMPLATES))
-    return (likely.withColumn("shared", F.size(F.array_intersect(triples, templates)) / F.size(triples))
-            .where(F.col("shared") >= LEAST_SHARED)
-            .select("doc_id", "paragraph_no", "family", "probability", "shared", "paragraph"))
+    closest = F.array_max(F.array(*(
+        F.struct((F.size(F.array_intersect(triples, known[family])) / F.size(triples)).alias("shared"),
+                 F.col("chances")[i].alias("chance"), F.lit(family).alias("family"))
+        for i, family in enumerate(FAMILIES))))
+    return (named.withColumn("closest", closest).where(F.col("closest.shared") >= LEAST_SHARED)
+            .select("doc_id", "paragraph_no", "closest.family", F.col("notice").alias("probability"), "closest.shared",
+                    "paragraph"))
