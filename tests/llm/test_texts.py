@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import numpy as np
 import pytest
@@ -253,6 +254,23 @@ def test_licence_notices_are_named_and_other_paragraphs_are_not(spark, docs, not
     assert licences.find_licences(nothing, model).count() == 0
 
 
+MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
+documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
+rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit
+persons to whom the Software is furnished to do so, subject to the following conditions:"""
+
+
+def test_full_licence_texts_are_found_on_one_line_and_wrapped(spark, docs):
+    model = licences.train(docs)
+    whole = {family: " ".join(text.split()) for family, text in licences.TEMPLATES.items()} | {"mit": " ".join(MIT.split())}
+    rows = [(f"{family} {width}", "\n".join(textwrap.wrap(text, width))) for family, text in whole.items() for width in (75, 10_000)]
+    found = licences.find_licences(spark.createDataFrame(rows, "doc_id string, text string"), model).collect()
+    for name, text in rows:
+        named = [r.family for r in found if r.doc_id == name]
+        assert named.count(name.split()[0]) > 0.8 * len(named) > 0, (name, named)
+        assert len(named) > 0.8 * len(text.split("\n")), name
+
+
 # --- fingerprints, chats, vectors ----------------------------------------------------------------
 
 def test_fingerprints_ignore_order_and_take_insertions_and_deletions(spark):

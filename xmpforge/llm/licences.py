@@ -17,24 +17,51 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Notices by which works name their licence.
+# Notices by which works name their licence, and the sentences of short licences in full.
 TEMPLATES = {
     "gpl": """This work is licensed under the GNU General Public License, version 3.
         This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
         License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any
-        later version. Released under the GPL version 2. Distributed under the GNU Lesser General Public License.""",
+        later version. Released under the GPL version 2. Distributed under the GNU Lesser General Public License.
+        Licensed under the LGPL. Licensed under the AGPL version 3. This program is distributed in the hope that it will
+        be useful, but WITHOUT ANY WARRANTY; without even the implied warranty of MERCHANTABILITY or FITNESS FOR A
+        PARTICULAR PURPOSE. See the GNU General Public License for more details. You should have received a copy of the
+        GNU General Public License along with this program.""",
     "mit": """Released under the MIT License. Licensed under the MIT license. This project is available under the terms of
         the MIT License. Permission is hereby granted, free of charge, to any person obtaining a copy of this software
-        and associated documentation files (the "Software"), to deal in the Software without restriction.""",
+        and associated documentation files (the "Software"), to deal in the Software without restriction, including
+        without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of
+        the Software, and to permit persons to whom the Software is furnished to do so, subject to the following
+        conditions. The above copyright notice and this permission notice shall be included in all copies or substantial portions
+        of the Software. THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING BUT
+        NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO
+        EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER LIABILITY, WHETHER IN AN
+        ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE OR THE USE OR
+        OTHER DEALINGS IN THE SOFTWARE.""",
     "apache": """Licensed under the Apache License, Version 2.0. Licensed under the Apache License, Version 2.0 (the
         "License"); you may not use this file except in compliance with the License. Released under the Apache
-        License 2.0. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0.""",
+        License 2.0. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0. Unless required
+        by applicable law or agreed to in writing, software distributed under the License is distributed on an "AS IS"
+        BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied. See the License for the specific
+        language governing permissions and limitations under the License.""",
     "creative_commons": """Licensed under CC BY-NC 4.0. Licensed under CC BY 4.0. Licensed under CC BY-SA 4.0. Released under
         CC0 1.0. This work is licensed under a Creative Commons Attribution 4.0 International License. This work is
-        licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License.""",
+        licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License. To view a copy
+        of this license, visit http://creativecommons.org/licenses/by/4.0/.""",
     "bsd": """Released under the BSD License. Licensed under the 3-Clause BSD License. Redistribution and use in source and
         binary forms, with or without modification, are permitted provided that the following conditions are met.
-        Use of this source code is governed by a BSD-style license.""",
+        Use of this source code is governed by a BSD-style license. Redistributions of source code must retain the above
+        copyright notice, this list of conditions and the following disclaimer. Redistributions in binary form must
+        reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation
+        and/or other materials provided with the distribution. Neither the name of the copyright holder nor the names of
+        its contributors may be used to endorse or promote products derived from this software without specific prior
+        written permission. THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR
+        IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A
+        PARTICULAR PURPOSE ARE DISCLAIMED. IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT,
+        INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF
+        SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY
+        THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE OR OTHERWISE) ARISING IN
+        ANY WAY OUT OF THE USE OF THIS SOFTWARE, EVEN IF ADVISED OF THE POSSIBILITY OF SUCH DAMAGE.""",
     "mpl": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. Licensed under the Mozilla
         Public License, Version 2.0. If a copy of the MPL was not distributed with this file, You can obtain one at
         http://mozilla.org/MPL/2.0/.""",
@@ -67,7 +94,7 @@ class LicenceModel:
 
 def paragraphs(docs: DataFrame, id_column: str = "doc_id", text: str = "text") -> DataFrame:
     """``(<id>, paragraph_no, paragraph)``: texts cut at line breaks and after sentences; blank parts are left out."""
-    return (docs.select(id_column, F.posexplode(F.split(text, r"\n|(?<=[.!?])\s+")).alias("paragraph_no", "paragraph"))
+    return (docs.select(id_column, F.posexplode(F.split(text, r"\n|(?<=[.!?])(?<!\bv\.)\s+")).alias("paragraph_no", "paragraph"))
             .where(F.trim("paragraph") != ""))
 
 
@@ -85,12 +112,13 @@ def _with_features(rows: DataFrame) -> DataFrame:
 
 
 def _buckets(words: Column) -> Column:
-    """The hashed words and word pairs of a paragraph."""
+    """The hashed words and word pairs of a paragraph, each once."""
     def bucket(*parts: Column) -> Column:
         return F.xxhash64(*parts).bitwiseAND(F.lit(HASHED_FEATURES - 1))
 
-    return F.concat(F.transform(words, lambda w: bucket(w)),
-                    F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("$")))))
+    return F.array_distinct(F.concat(
+        F.transform(words, lambda w: bucket(w)),
+        F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("$"))))))
 
 
 def _notice_probability(paragraph: Column, weights: tuple[float, ...], intercept: float) -> Column:
@@ -166,7 +194,9 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """
     known = _known_triples(docs.sparkSession)
     probability = _notice_probability(F.col("paragraph"), model.weights, model.intercept)
-    notices = paragraphs(docs).where(probability >= model.threshold).withColumn("notice", probability)
+    # Numbers alone name no licence.
+    notices = (paragraphs(docs).where((probability >= model.threshold) & F.col("paragraph").rlike(r"\p{L}"))
+               .withColumn("notice", probability))
     named = model.families.transform(_with_features(notices)).withColumn("chances", vector_to_array("probability"))
     triples = _triples(_words(F.col("paragraph")))
     closest = F.array_max(F.array(*(
