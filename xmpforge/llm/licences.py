@@ -4,7 +4,8 @@ A logistic regression over hashed words and word pairs tells notices from
 other paragraphs. It is applied to every paragraph as one SQL expression. How
 sure it must be is set on paragraphs kept out of the fit. What passes is
 compared with the templates of each licence family; where several share as much
-of its wording, a multinomial logistic regression chooses.
+of its wording, a multinomial logistic regression chooses. Notices that no
+family confirms have the family "unknown".
 """
 
 from __future__ import annotations
@@ -67,6 +68,27 @@ TEMPLATES = {
         http://mozilla.org/MPL/2.0/.""",
 }
 FAMILIES = tuple(TEMPLATES)
+UNKNOWN = "unknown"
+# Notices of other licences, and sentences that only sound like notices.
+OTHER_NOTICES = """All rights reserved. All rights reserved. Copyright (c) 2020 by the authors, all rights reserved. Alle Rechte
+    vorbehalten. Tous droits réservés. Todos los derechos reservados. Released under the ISC License. Licensed under the
+    Eclipse Public License 2.0. This program and the accompanying materials are made available under the terms of the Eclipse
+    Public License. Licensed under the zlib License. Distributed under the Boost Software License. Released under the
+    Artistic License. This is free and unencumbered software released into the public domain. This software is proprietary and
+    confidential. Unauthorized copying of this file is strictly prohibited. No part of this work may be reproduced
+    without the written permission of the publisher. Permission to use, copy, modify, and/or distribute this software for any
+    purpose with or without fee is hereby granted. This software is provided 'as-is', without any express or implied warranty.
+    Use is subject to the license terms. Licensed under a commercial license. Published under the Open Database License."""
+ORDINARY = """She renewed her driving licence last week. The restaurant lost its licence to sell drinks. The licence fee pays for
+    the radio. He left his licence at home on the way to work. We bought new software for the office. The software was
+    released in May under a new name. They asked for permission to use the hall. All seats are reserved for the guests. All
+    people have the same rights. Copyright law is taught in the second year. The rights of workers are under discussion. The
+    terms of the contract are fair to all. This work is hard and without end. You may not use the lift in case of fire. The
+    public was free to use the source of the river. A version of the story was told to the general. The city granted a
+    license to the taxi driver. He is subject to colds in the winter. The conditions in the camp were bad. Copies of the
+    book are in the library. The notice on the door was provided by the owner. She works with or without a fee. Nobody is
+    liable for the damage to the car. The driver had no license for this kind of software. Update the software and restart the
+    phone. Run the program twice and close the window. Open the program to see the files. The software runs on the old machine."""
 HASHED_FEATURES = 1 << 14
 # Paragraphs with these may be notices, so no fit takes them as examples of other text.
 NOTICE_WORDS = r"(?i)licen[sc]e|copyright|rights reserved|\b[al]?gpl\b|redistribut"
@@ -83,12 +105,14 @@ class LicenceModel:
     """What tells notices from other paragraphs, and what names their family.
 
     ``weights`` has the log odds that each hashed term adds to ``intercept``.
-    A paragraph is a notice from the probability ``threshold`` on.
+    A paragraph is a notice from the probability ``threshold`` on if a
+    template confirms it, and from ``sure`` on if none does.
     """
 
     weights: tuple[float, ...]
     intercept: float
     threshold: float
+    sure: float
     families: LogisticRegressionModel
 
 
@@ -137,10 +161,10 @@ def _triples(words: Column) -> Column:
                                         lambda i: F.array_join(F.slice(framed, i, 3), " ")))
 
 
-def template_sentences(spark: SparkSession) -> DataFrame:
+def template_sentences(spark: SparkSession, templates: dict[str, str] = TEMPLATES) -> DataFrame:
     """``(family, paragraph)``: the templates, cut as texts are."""
     rows = F.array(*(F.struct(F.lit(family).alias("family"), F.lit(" ".join(text.split())).alias("text"))
-                     for family, text in TEMPLATES.items()))
+                     for family, text in templates.items()))
     return paragraphs(spark.range(1).select(F.inline(rows)), "family").drop("paragraph_no")
 
 
@@ -162,34 +186,34 @@ def train(docs: DataFrame) -> LicenceModel:
     others = (paragraphs(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id", "left_semi"))
               .where(~F.col("paragraph").rlike(NOTICE_WORDS))
               .select("paragraph").orderBy(F.xxhash64("paragraph")).limit(OTHER_PARAGRAPHS)
-              .select(F.lit(-1.0).alias("family"), "paragraph"))
-    variants = template_sentences(spark).select(
-        (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double").alias("family"),
-        F.explode(F.expr("""concat(array_repeat(paragraph, 6),
-            transform(sequence(1, 3), k -> concat('note ', k, ': ', paragraph, ' and more')),
-            transform(sequence(1, greatest(1, size(split(paragraph, ' ')) - 5), 4),
-                k -> array_join(slice(split(paragraph, ' '), k, 10), ' ')))""")).alias("paragraph"))
-    rows = (others.union(variants).withColumn("label", (F.col("family") >= 0).cast("double"))
-            .withColumn("buckets", _buckets(_words(F.col("paragraph"))).cast("array<string>"))
-            .withColumn("kept", F.pmod(F.xxhash64("paragraph", F.lit(5)), F.lit(4)) == 0).coalesce(2).cache())
+              .select(F.lit("none").alias("family"), "paragraph"))
+    examples = template_sentences(spark, TEMPLATES | {UNKNOWN: OTHER_NOTICES, "none": ORDINARY})
+    variants = examples.select("family", F.explode(F.expr("""concat(array_repeat(paragraph, 6),
+        transform(sequence(1, 3), k -> concat('note ', k, ': ', paragraph, ' and more')),
+        transform(sequence(1, greatest(1, size(split(paragraph, ' ')) - 5), 4),
+            k -> array_join(slice(split(paragraph, ' '), k, 10), ' ')))""")).alias("paragraph"))
+    others = others.withColumn("kept", F.pmod(F.xxhash64("paragraph", F.lit(5)), F.lit(4)) == 0)
+    rows = (others.union(variants.withColumn("kept", F.lit(False))).withColumn("label", (F.col("family") != "none").cast("double"))
+            .withColumn("buckets", _buckets(_words(F.col("paragraph"))).cast("array<string>")).coalesce(2).cache())
     counted = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASHED_FEATURES).fit(rows)
-    notices = LogisticRegression(maxIter=30, regParam=1e-3).fit(counted.transform(rows.where("not kept or label > 0")))
+    notices = LogisticRegression(maxIter=30, regParam=1e-3).fit(counted.transform(rows.where("not kept")))
     weights = [0.0] * HASHED_FEATURES
     for bucket, weight in zip(counted.vocabulary, notices.coefficients):
         weights[int(bucket)] = float(weight)
     probability = _notice_probability(F.col("paragraph"), tuple(weights), notices.intercept)
-    limit = rows.where("kept and label = 0").agg(F.percentile(probability, F.lit(1 - FALSE_ALARMS))).first()[0]
+    limit, highest = rows.where("kept").agg(F.percentile(probability, F.lit(1 - FALSE_ALARMS)), F.max(probability)).first()
     families = LogisticRegression(maxIter=15, regParam=1e-3, family="multinomial").fit(
-        _with_features(rows.where("label > 0").select(F.col("family").alias("label"), "paragraph")))
+        _with_features(rows.where(F.col("family").isin(*FAMILIES)).select(
+            (F.array_position(F.array(*map(F.lit, FAMILIES)), F.col("family")) - 1).cast("double").alias("label"), "paragraph")))
     rows.unpersist()
-    return LicenceModel(tuple(weights), notices.intercept, max(0.5, limit or 0.0), families)
+    return LicenceModel(tuple(weights), notices.intercept, max(0.5, limit or 0.0), max(0.5, highest or 0.0), families)
 
 
 def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``(doc_id, paragraph_no, family, probability, shared, paragraph)`` for each licence notice.
 
     ``shared`` is the part of the paragraph's word triples that the family's
-    templates have. Null and empty texts have no notices; repeated rows give
+    templates have, or those of the closest family where it is "unknown". Null and empty texts have no notices; repeated rows give
     repeated ones.
     """
     known = _known_triples(docs.sparkSession)
@@ -203,6 +227,7 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
         F.struct((F.size(F.array_intersect(triples, known[family])) / F.size(triples)).alias("shared"),
                  F.col("chances")[i].alias("chance"), F.lit(family).alias("family"))
         for i, family in enumerate(FAMILIES))))
-    return (named.withColumn("closest", closest).where(F.col("closest.shared") >= LEAST_SHARED)
-            .select("doc_id", "paragraph_no", "closest.family", F.col("notice").alias("probability"), "closest.shared",
+    confirmed = F.col("closest.shared") >= LEAST_SHARED
+    return (named.withColumn("closest", closest).where(confirmed | (F.col("notice") >= model.sure))
+            .select("doc_id", "paragraph_no", F.when(confirmed, F.col("closest.family")).otherwise(UNKNOWN).alias("family"), F.col("notice").alias("probability"), "closest.shared",
                     "paragraph"))
