@@ -233,9 +233,10 @@ def test_forest_separates_unseen_findings_and_masks_only_secrets(spark, docs, no
     assert rows[2].text == f"checksum: {digest} of it" and len(rows[2].findings) == 1
     assert rows[3].text == "no key here" and rows[4].text is None and rows[4].findings == []
     held = found.where("id % 5 = 0").selectExpr("id as doc_id", "concat(before, value, after) as text", "path as source", "label")
-    scored = secrets.mask_secrets(held.where("text rlike '[0-9]'"), model).where("size(findings) = 1")
-    right = scored.agg(F.avg(F.expr("int((findings[0].score >= 0.5) = (label = 1))"))).first()[0]
-    assert right > 0.95
+    scored = secrets.mask_secrets(held, model).withColumn("right", F.expr("int(exists(findings, f -> f.score >= 0.5) = (label = 1))"))
+    assert scored.agg(F.avg("right")).first()[0] > 0.95
+    undigited = scored.where("label = 1 and not regexp_replace(text, '[^A-Za-z0-9]', '') rlike '[0-9]'")
+    assert undigited.count() > 100 and undigited.agg(F.avg("right")).first()[0] > 0.95
     assert secrets.mask_secrets(docs, model).columns == docs.columns
     assert secrets.mask_secrets(nothing, model).count() == 0
 
@@ -254,6 +255,16 @@ def test_licence_notices_are_named_and_other_paragraphs_are_not(spark, docs, not
     assert licences.find_licences(nothing, model).count() == 0
 
 
+def test_notices_of_other_licences_have_an_unknown_family(spark, docs):
+    notices = ["All rights reserved.", "Released under the ISC License.", "Copyright (c) 2021 Some Company. All rights reserved.",
+               "This file is licensed under the terms of the Eclipse Public License v2.0.", "This code is proprietary and confidential."]
+    others = ["The pub was granted a licence to sell beer.", "Workers have rights, and the union reserved a hall.",
+              "Install the software and run the program.", "She asked for permission to leave early.", "2.0."]
+    rows = spark.createDataFrame(list(enumerate(notices + others)), "doc_id int, text string")
+    found = licences.find_licences(rows, licences.train(docs)).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(i, "unknown") for i in range(len(notices))}
+
+
 MIT = """Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated
 documentation files (the "Software"), to deal in the Software without restriction, including without limitation the
 rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit

@@ -12,8 +12,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# 16 or more key characters in a row, one digit at least among them.
-CANDIDATE = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])[A-Za-z0-9+/_-]{16,}+={0,2}"
 MASK = "[secret]"
 
 # Words next to a finding that speak for and against a secret, and words whose letters fill placeholders.
@@ -23,6 +21,13 @@ SAMPLE_WORDS = "example|sample|dummy|test|your|placeholder|change.?me|fake|redac
 DICTIONARY = ("example|sample|dummy|test|your|placeholder|change|fake|redacted|xxx|secret|password|token|key|here|"
               "insert|value|access|api|the|and|with|for|this|that|version|release|config|default|user|name|file")
 
+KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[bp]-|AIza|glpat-|npm_"
+# 16 or more key characters in a row. Without a digit, they have a key's prefix, letters of both cases, or a secret word before them.
+CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?:(?=[A-Za-z+/_-]*+[0-9])"
+             rf"|(?={KEY_PREFIXES})|(?=[A-Z+/_-]*+[a-z])(?=[a-z+/_-]*+[A-Z])"
+             rf"|(?<=(?i:{SECRET_WORDS})[^\s=:]{{0,20}}\s?[=:]>?\s?[\x22\x27]?)|(?<=(?i:bearer)\s))"
+             r"[A-Za-z0-9+/_-]{16,}+={0,2}")
+
 #: Each feature of a finding ``x`` with ``value``, ``before``, ``after`` and ``path``.
 FEATURES = {
     "length": "length(x.value)",
@@ -32,7 +37,7 @@ FEATURES = {
     "upper": "regexp_count(x.value, '[A-Z]') / length(x.value)",
     "separators": "regexp_count(x.value, '[-_/]') / length(x.value)",
     "distinct": "size(array_distinct(split(x.value, ''))) / length(x.value)",
-    "key_prefix": "int(x.value rlike '^(AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[bp]-|AIza|glpat-|npm_)')",
+    "key_prefix": f"int(x.value rlike '^({KEY_PREFIXES})')",
     "uuid": "int(lower(x.value) rlike '^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$')",
     "dictionary": f"1 - length(regexp_replace(lower(x.value), '{DICTIONARY}', '')) / length(x.value)",
     "assigned": r"""int(x.before rlike '[=:]\\s*["\']?$')""",
@@ -56,6 +61,9 @@ def labelled_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
 
     hexes, upper = "0123456789abcdef", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
     mixed = "abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789"
+    letters = mixed[:52]
+    syllables = "'inter', 'nation', 'able', 'count', 'view', 'model', 'ement', 'ation', 'graph', 'under', 'stand', 'ing'"
+    draw_word = f"element_at(array({syllables}), int(pmod(xxhash64(id, k, 23), 12)) + 1)"
     size = "int(16 + pmod(xxhash64(id, 7), 30))"
     # Value, words before it, label.
     kinds = [
@@ -73,6 +81,13 @@ def labelled_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
          "array('password=', 'token = \"', 'api_key: ', 'use ')", 0),
         ("concat(element_at(array('release-version-', 'default_config_file_', 'user/name/value/', 'this-and-that-'), n), id % 1000)",
          "array('see ', 'file: ', 'path=', 'the ')", 0),
+        # Without digits: keys and passwords, then names in code, long words and paths.
+        (f"if(n > 2, {draw(letters, size, 20)}, {draw(letters[:26], size, 21)})",
+         "array('password: ', 'auth_token = \"', 'client_secret=', 'api_key=')", 1),
+        (f"concat('AKIA', {draw(upper[:26], '16', 22)})", "array('and the ', 'key ', 'aws_access_key_id = ')", 1),
+        (f"array_join(transform(sequence(1, 2 + n), k -> initcap({draw_word})), element_at(array('', '-', '/', '_'), n))",
+         "array('see ', 'call ', 'class: ', 'the ')", 0),
+        (f"initcap(array_join(transform(sequence(1, 4 + n), k -> {draw_word}), ''))", "array('', 'and ', 'the ', 'of ')", 0),
     ]
     value = " ".join(f"when {i} then {v}" for i, (v, _, _) in enumerate(kinds))
     before = " ".join(f"when {i} then {b}" for i, (_, b, _) in enumerate(kinds))
