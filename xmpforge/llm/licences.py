@@ -135,22 +135,21 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hashed.transform(terms).drop("terms")
 
 
-def _buckets(words: Column) -> Column:
+def _buckets(paragraph: Column) -> Column:
     """The hashed words and word pairs of a paragraph, each once."""
     def bucket(*parts: Column) -> Column:
         return F.xxhash64(*parts).bitwiseAND(F.lit(HASHED_FEATURES - 1))
 
-    return F.array_distinct(F.concat(
+    # A one-element array names the words for the lambda that reads them, so they are found once.
+    return F.transform(F.array(_words(paragraph)), lambda words: F.array_distinct(F.concat(
         F.transform(words, lambda w: bucket(w)),
-        F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("$"))))))
+        F.transform(words, lambda w, i: bucket(w, F.coalesce(F.get(words, i + 1), F.lit("$")))))))[0]
 
 
 def _notice_probability(paragraph: Column, weights: tuple[float, ...], intercept: float) -> Column:
     """How likely a paragraph is a licence notice."""
     table = F.split(F.lit(" ".join(f"{w:.5g}" for w in weights)), " ").cast("array<double>")
-    # A one-element array names the words for the lambda that reads them, so they are found once.
-    odds = F.transform(F.array(_words(paragraph)), lambda words: F.aggregate(
-        _buckets(words), F.lit(intercept), lambda total, bucket: total + F.get(table, bucket.cast("int"))))[0]
+    odds = F.aggregate(_buckets(paragraph), F.lit(intercept), lambda total, bucket: total + F.get(table, bucket.cast("int")))
     return 1 / (1 + F.exp(-odds))
 
 
@@ -172,7 +171,7 @@ def _known_triples(spark: SparkSession) -> dict[str, Column]:
     """The word triples of each family's templates."""
     rows = (template_sentences(spark).groupBy("family")
             .agg(F.array_distinct(F.flatten(F.collect_list(_triples(_words(F.col("paragraph"))))))).collect())
-    return {family: F.array(*map(F.lit, triples)) for family, triples in rows}
+    return {family: F.split(F.lit("|".join(triples)), r"\|") for family, triples in rows}
 
 
 def train(docs: DataFrame) -> LicenceModel:
@@ -194,7 +193,7 @@ def train(docs: DataFrame) -> LicenceModel:
             k -> array_join(slice(split(paragraph, ' '), k, 10), ' ')))""")).alias("paragraph"))
     others = others.withColumn("kept", F.pmod(F.xxhash64("paragraph", F.lit(5)), F.lit(4)) == 0)
     rows = (others.union(variants.withColumn("kept", F.lit(False))).withColumn("label", (F.col("family") != "none").cast("double"))
-            .withColumn("buckets", _buckets(_words(F.col("paragraph"))).cast("array<string>")).coalesce(2).cache())
+            .withColumn("buckets", _buckets(F.col("paragraph")).cast("array<string>")).coalesce(2).cache())
     counted = CountVectorizer(inputCol="buckets", outputCol="features", vocabSize=HASHED_FEATURES).fit(rows)
     notices = LogisticRegression(maxIter=30, regParam=1e-3).fit(counted.transform(rows.where("not kept")))
     weights = [0.0] * HASHED_FEATURES
@@ -213,8 +212,8 @@ def find_licences(docs: DataFrame, model: LicenceModel) -> DataFrame:
     """``(doc_id, paragraph_no, family, probability, shared, paragraph)`` for each licence notice.
 
     ``shared`` is the part of the paragraph's word triples that the family's
-    templates have, or those of the closest family where it is "unknown". Null and empty texts have no notices; repeated rows give
-    repeated ones.
+    templates have, or those of the closest family where it is "unknown".
+    Null and empty texts have no notices; repeated rows give repeated ones.
     """
     known = _known_triples(docs.sparkSession)
     probability = _notice_probability(F.col("paragraph"), model.weights, model.intercept)
