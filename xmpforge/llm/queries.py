@@ -1,7 +1,7 @@
 """Ready-made jobs over a folder of tables: each takes ``(spark, root)`` and returns a DataFrame.
 
 ``documents`` has ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``;
-``labels`` marks some documents with ``quality`` 1 (good) or 0. Tokenizer files are read from the folder
+``labels`` marks some documents with ``quality`` 1 (good) or 0; ``benchmark`` has ``item_id`` and ``text``. Tokenizer files are read from the folder
 that the environment variable ``TOKENIZER_DIR`` names.
 """
 
@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmpforge.llm import bpe, licences, neighbours, packing, quality, secrets, simhash, substrings
+from xmpforge.llm import bpe, licences, neighbours, packing, pieces, quality, search, secrets, simhash, substrings
 from xmpforge.session import ship_package
 from xmpforge.sources.catalog import table_path
 
@@ -95,3 +95,19 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """The five nearest vectors to every fiftieth one, by cosine."""
     ship_package(spark)
     return neighbours.nearest_vectors(read_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def piece_ids(spark: SparkSession, root: str) -> DataFrame:
+    """Digests of every document's SentencePiece ids and of the text they decode to."""
+    ship_package(spark)
+    docs, model = read_table(spark, root, "documents"), _tokenizer("piece_bpe_32k.model")
+    decoded = pieces.decode(pieces.encode(docs.select("doc_id", "text"), model), model)
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+                          F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
+                          F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def benchmark_matches(spark: SparkSession, root: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    ship_package(spark)
+    return search.rank_documents(read_table(spark, root, "documents"), read_table(spark, root, "benchmark"))
