@@ -27,9 +27,15 @@ from xmpforge.llm.common import text_slices
 # The character that stands for a blank in pieces.
 BLANK = "▁"
 # Parts remembered per worker, in two generations of this size.
-MEMO_PARTS = 300_000
+MEMO_PARTS = 250_000
 # Longer parts hardly come again.
 MEMO_CHARACTERS = 64
+# Text bytes encoded and rows decoded at once; the objects made of them take some twenty times as much.
+BATCH_BYTES = 1_000_000
+BATCH_ROWS = 500
+# Signs that follow a word, and the letters before them.
+SIGNS = ".,;:!?"
+LETTERS = "A-Za-zÀ-ÿ"
 # The place of pairs that are no piece: after all others.
 NEVER = 1 << 30
 
@@ -46,16 +52,23 @@ class Pieces:
         self.places = {piece: places[library.get_score(i)] for piece, i in self.ids.items()}
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = [self._text(i) for i in range(len(library))]
-        joined = [p for p in self.ids if len(p) > 1]
-        if any(re.search(f"[^{BLANK}]{BLANK}", p) for p in joined):
-            self.parts = re.compile("(?s).+")
-        elif any("\n" in p for p in joined):
-            self.parts = re.compile(f"{BLANK}*[^{BLANK}]+|{BLANK}+")
-        else:
-            self.parts = re.compile(f"\n|{BLANK}*[^{BLANK}\n]+|{BLANK}+")
+        self.parts = self._cuts()
         self.recent: dict[str, bytes] = {}
         self.older: dict[str, bytes] = {}
 
+    def _cuts(self) -> re.Pattern:
+        """The parts of a text: cut before blanks, around line breaks and before signs, unless a piece spans the cut."""
+
+        def spanned(pattern: str) -> bool:
+            return any(re.search(pattern, piece) for piece in self.ids)
+
+        if spanned(f"[^{BLANK}]{BLANK}"):
+            return re.compile("(?s).+")
+        lines = "" if spanned("(?s).\n|\n.") else "\n"
+        signs = "".join(sign for sign in SIGNS if not spanned(f"[{LETTERS}]{re.escape(sign)}"))
+        return re.compile("|".join(filter(None, [
+            signs and f"{BLANK}*[{LETTERS}]+(?=[{signs}])", lines, f"{BLANK}*[^{BLANK}{lines}]+", f"{BLANK}+"])))
+
     def _text(self, i: int) -> bytes:
         piece = self.library.id_to_piece(i)
         if self.library.is_byte(i):
@@ -151,7 +164,7 @@ def encode(docs: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
-        for batch in text_slices(batches, "text"):
+        for batch in text_slices(batches, "text", BATCH_BYTES):
             ids = pieces.encode([t or "" for t in batch.column("text").to_pylist()])
             ends = np.cumsum([0, *map(len, ids)]) // 4
             lists = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
@@ -169,7 +182,7 @@ def decode(encoded: DataFrame, model: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = _pieces(model)
-        for batch in batches:
+        for batch in (b.slice(at, BATCH_ROWS) for b in batches for at in range(0, b.num_rows, BATCH_ROWS)):
             texts = [pieces.decode(ids.values.to_pylist() if ids.is_valid else []) for ids in batch.column("ids")]
             yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in rest), pa.array(texts, pa.string())],
                                              [*rest, "text"])
