@@ -24,10 +24,6 @@ def test_forbidden_characters_leave_texts(spark):
     assert ET.fromstring(f"<a>{text}</a>").text == text
 
 
-def test_diffs_keep_lines_that_look_like_headers():
-    assert sidecars._unified(b"a\n-- x\nb", b"a\n++ y\nb")[1:] == [" a", "--- x", "+++ y", " b"]
-
-
 def test_zones_of_the_database_resolve_and_line_feeds_do_not(spark):
     zones = spark.createDataFrame([("ROC",), ("Factory",), ("UTC+5",), ("UTC+5\n",)], "timeZone string")
     found = {r.timeZone: r.zone_name for r in times.resolve_zones(zones).collect()}
@@ -36,9 +32,11 @@ def test_zones_of_the_database_resolve_and_line_feeds_do_not(spark):
     assert [r.timeZone for r in matched] == ["UTC+5"]
 
 
-def test_long_names_are_written_and_bad_ones_reported(tmp_path):
+def test_long_names_are_written_and_bad_ones_reported(spark, tmp_path):
     name = "/" + "n" * 229
-    assert sidecar_store._write_one(str(tmp_path), name, b"x", None) == ("written", None)
+    rows = spark.createDataFrame([(name, b"x"), ("/" + "n" * 300, b"x")], "path string, content binary")
+    found = {r.path: r.status for r in sidecar_store.materialize_files(rows, str(tmp_path)).collect()}
+    assert found[name] == "written" and found["/" + "n" * 300] == "error"
     assert (tmp_path / name[1:]).read_bytes() == b"x"
 
 

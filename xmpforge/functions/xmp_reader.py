@@ -239,10 +239,12 @@ def read_sidecar(content: bytes | None) -> dict:
 
     ``status`` is 'empty' (zero bytes), 'ok', 'dtd' (a document type
     declaration is present) or 'not_well_formed' (not well-formed UTF-8 XML).
-    Only 'ok' documents carry values.
+    Null content is 'unreadable'. Only 'ok' documents carry values.
     """
     out = dict(EMPTY_FIELDS, foreign=[])
-    if content is None or len(content) == 0:
+    if content is None:
+        return dict(out, status="unreadable")
+    if len(content) == 0:
         return dict(out, status="empty")
     try:
         root, prefixes = _parse(bytes(content))

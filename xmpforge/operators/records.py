@@ -78,12 +78,6 @@ def _record_fields(rows: DataFrame) -> DataFrame:
         "x_latitude AS GPSLatitude", "x_longitude AS GPSLongitude", "x_rating AS Rating")
 
 
-def exif_fields(exif: DataFrame) -> DataFrame:
-    """EXIF row of an asset with its derived offset and exported capture time."""
-    return _record_fields(_raw_exif(exif, "assetId")).select(
-        "assetId", *[field(n) for n in RECORD_FIELDS[1:8]])
-
-
 def export_rows(catalog: Catalog, target: str = "all",
                 condition: str | Column | None = None) -> DataFrame:
     """Every selected asset with its record fields, before empty records are dropped.
@@ -93,7 +87,8 @@ def export_rows(catalog: Catalog, target: str = "all",
     per-row formatting runs after the joins, on the shuffled partitions and
     only for selected assets.
     """
-    assets = select_assets(catalog.asset, target, condition).select(
+    others = {"asset_exif": catalog.asset_exif, "tag_asset": catalog.tag_asset, "tag": catalog.tag}
+    assets = select_assets(catalog.asset, target, condition, others).select(
         "id", "ownerId", "originalPath", "sidecarPath")
     tags = collect_tag_lists(catalog.tag_asset, catalog.tag).withColumnRenamed("assetsId", "id")
     exif = _raw_exif(catalog.asset_exif, "id")
@@ -116,7 +111,8 @@ def export_records(catalog: Catalog, target: str = "all",
     """The export records: one per selected asset with at least one payload field.
 
     ``target`` is 'all', 'known' (the catalog records a sidecar path) or
-    'unknown'; ``condition`` is an optional filter over asset columns. With
+    'unknown'; ``condition`` is an optional filter over asset columns, which
+    may have subqueries over the catalog's tables. With
     ``with_id`` the asset id is kept as the first column. Repeated sidecar
     paths are kept: two assets sharing a sidecar give two records.
     """

@@ -25,39 +25,46 @@ def live_condition() -> Column:
     return F.col("deletedAt").isNull() & ~F.col("originalPath").isin(*EXCLUDED_PATHS)
 
 
-def filter_assets(asset: DataFrame, condition: str | Column | None) -> DataFrame:
+def filter_assets(asset: DataFrame, condition: str | Column | None,
+                  tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Apply a caller's condition over asset columns.
 
     A string is parsed as Spark SQL with double-quoted identifiers, so
     ``"createdAt" >= '2025-10-10'`` compares the column and not two strings.
-    The condition is trusted code, chosen by whoever runs the export.
+    It may have subqueries over ``asset`` and the named ``tables``, also ones
+    that use the asset's own columns. No view of theirs stays behind. The
+    condition is trusted code, chosen by whoever runs the export.
     """
     if condition is None:
         return asset
     if isinstance(condition, Column):
         return asset.filter(condition)
-    conf = asset.sparkSession.conf
+    spark = asset.sparkSession
+    known = {"asset": asset, **(tables or {})}
+    named = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in known)
+    words = condition.replace("{", "{{").replace("}", "}}")
     keys = ("spark.sql.ansi.enabled", "spark.sql.ansi.doubleQuotedIdentifiers")
-    saved = {k: conf.get(k, None) for k in keys}
+    saved = {k: spark.conf.get(k, None) for k in keys}
     try:
         for k in keys:
-            conf.set(k, "true")
-        return asset.filter(F.expr(condition))
+            spark.conf.set(k, "true")
+        # The alias keeps WHERE from being read as one; the line break ends a comment that the condition may close with.
+        return spark.sql(f"WITH {named} SELECT * FROM asset AS asset WHERE ({words}\n)", **known)
     finally:
         for k, v in saved.items():
             if v is None:
-                conf.unset(k)
+                spark.conf.unset(k)
             else:
-                conf.set(k, v)
+                spark.conf.set(k, v)
 
 
-def select_assets(asset: DataFrame, target: str = "all",
-                  condition: str | Column | None = None) -> DataFrame:
+def select_assets(asset: DataFrame, target: str = "all", condition: str | Column | None = None,
+                  tables: dict[str, DataFrame] | None = None) -> DataFrame:
     """Live assets for a target, after the caller's condition.
 
     Filters stay above the projection so they push down to the scan.
     """
-    return filter_assets(asset, condition).filter(target_condition(target) & live_condition())
+    return filter_assets(asset, condition, tables).filter(target_condition(target) & live_condition())
 
 
 def live_assets(asset: DataFrame) -> DataFrame:

@@ -9,8 +9,6 @@ stored bytes by hash, so stored file contents are never shuffled.
 
 from __future__ import annotations
 
-import difflib
-
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +18,6 @@ from xmpforge.functions import gps, times
 from xmpforge.functions.text import xml_characters
 from xmpforge.functions.xmp_reader import read_sidecar
 from xmpforge.functions.xmp_writer import render_document_sql
-from xmpforge.operators.partitioning import spread_for_tasks
 from xmpforge.operators.records import field
 
 FIELD_NAMES = ("Description", "ImageDescription", "DateTimeOriginal", "DateCreated",
@@ -247,32 +244,3 @@ def has_drift() -> Column:
 def current_sidecars(staged: DataFrame) -> DataFrame:
     """``(path)`` of existing well-formed files that already hold every merged value."""
     return staged.filter((F.col("status") == "ok") & ~has_drift()).select("path")
-
-
-def _unified(old: bytes | None, new: bytes | None) -> list[str]:
-    a = (old or b"").decode("utf-8", "replace").splitlines()
-    b = (new or b"").decode("utf-8", "replace").splitlines()
-    return list(difflib.unified_diff(a, b, n=2, lineterm=""))[2:]  # the first two name the files
-
-
-def _diff_batches(batches):
-    for batch in batches:
-        cols = batch.to_pydict()
-        out = {"path": [], "line_no": [], "line": []}
-        for path, old, new in zip(cols["path"], cols["old"], cols["new"]):
-            for i, line in enumerate(_unified(old, new), start=1):
-                out["path"].append(path)
-                out["line_no"].append(i)
-                out["line"].append(line)
-        yield pa.RecordBatch.from_pydict(out, schema=pa.schema(
-            [("path", pa.string()), ("line_no", pa.int32()), ("line", pa.string())]))
-
-
-def diff_lines(pairs: DataFrame) -> DataFrame:
-    """``(path, line_no, line)``: unified diff with two context lines per changed file.
-
-    ``pairs`` holds ``(path, old binary, new binary)``; each pair is diffed in
-    the task that holds it. File headers are left out, as in a plan report.
-    """
-    schema = "path string, line_no int, line string"
-    return spread_for_tasks(pairs.select("path", "old", "new"), "path").mapInArrow(_diff_batches, schema)

@@ -36,6 +36,8 @@ REEXPORT_SINCE = dt.datetime(2026, 10, 1, tzinfo=dt.timezone.utc)
 
 # Condition of the export of recent uploads; a double-quoted name is a column.
 UPLOADED_SINCE = "\"createdAt\" >= '2025-10-10'"
+# Condition of the export of the best photos, which looks at another table.
+FIVE_STARS = 'id IN (SELECT "assetId" FROM asset_exif WHERE rating = 5)'
 
 
 def _records(spark: SparkSession, root: str, with_id: bool = False) -> DataFrame:
@@ -75,6 +77,12 @@ def export_records_filtered(spark: SparkSession, root: str) -> DataFrame:
         "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
 
 
+def export_records_subquery(spark: SparkSession, root: str) -> DataFrame:
+    """The export of five-star photos: the condition ``FIVE_STARS`` looks them up in the EXIF table."""
+    return records.export_records(read_catalog(spark, root), condition=FIVE_STARS).withColumnRenamed(
+        "XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
+
+
 def incremental_export(spark: SparkSession, root: str) -> DataFrame:
     """The present records of assets that the change log says changed since ``REEXPORT_SINCE``."""
     catalog = read_catalog(spark, root)
@@ -279,10 +287,7 @@ def current_sidecars(spark: SparkSession, root: str) -> DataFrame:
 
 def diff_sidecars(spark: SparkSession, root: str) -> DataFrame:
     """``(path, line_no, line)``: unified diffs of the files the plan modifies."""
-    plan = _plan(spark, root).filter(F.col("action") == "modify").select(
-        "path", F.col("content").alias("new"))
-    old = _store(spark, root).select("path", F.col("content").alias("old"))
-    return sidecars.diff_lines(plan.join(old, "path"))
+    return planning.diff_sidecars(_plan(spark, root), _store(spark, root))
 
 
 # --- plans -----------------------------------------------------------------------------
@@ -299,6 +304,11 @@ def plan_counts(spark: SparkSession, root: str) -> DataFrame:
     return planning.plan_counts(_plan(spark, root))
 
 
+def plan_diff_stats(spark: SparkSession, root: str) -> DataFrame:
+    """How many lines the planned changes add and remove, per action."""
+    return planning.plan_diff_stats(_plan(spark, root), _store(spark, root))
+
+
 def plan_errors(spark: SparkSession, root: str) -> DataFrame:
     return planning.plan_errors(_plan(spark, root))
 
