@@ -320,17 +320,18 @@ def preview_export(spark: SparkSession, root: str) -> DataFrame:
                                 _store(spark, root), out)
 
 
-def sidecar_table_upsert(spark: SparkSession, root: str) -> DataFrame:
-    """Merge the export into the table store and commit it as a new store version.
+def sidecar_table_upsert(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Merge the export into the table store below ``store_root`` and return the store.
 
-    The source table is the current version and stays as it is; the new
-    version is written below the shared folder and read back.
+    A store without a version starts from the stored sidecars of the source
+    table, which stays as it is. Without a folder, a new store is made below
+    the shared folder.
     """
-    store_root = shared_work_dir(spark, "sidecar-store")
+    store_root = store_root or shared_work_dir(spark, "sidecar-store")
+    if sidecar_store.current_version(store_root) is None:
+        sidecar_store.commit_store_table(_store(spark, root), store_root)
     run_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    new = apply.upsert_store_table(_records(spark, root, with_id=True), F.col("id"),
-                                   _store(spark, root), run_time)
-    sidecar_store.commit_store_table(new, store_root)
+    apply.upsert_store_table(_records(spark, root, with_id=True), F.col("id"), store_root, run_time)
     return sidecar_store.read_store_table(spark, store_root)
 
 
