@@ -70,7 +70,7 @@ def test_diffs_turn_the_old_text_into_the_new_one(pairs, versions):
 
 def test_counts_of_lines_equal_those_of_a_plain_count(pairs, versions):
     got = {r.path: (r.added, r.removed) for r in linediff.line_counts(pairs).collect()}
-    for path in ("same", "new", "gone", "signs", "broken", "blank"):
-        old, new = (Counter(_split(v)) for v in versions[path])
-        assert got[path] == ((new - old).total(), (old - new).total())
-    assert got["moved"] == (1, 1) and "nothing" not in got
+    for path, version in versions.items():
+        old, new = (Counter(_split(v)) for v in version)
+        assert got.get(path, (0, 0)) == ((new - old).total(), (old - new).total())
+    assert got["moved"] == (0, 0) and "nothing" not in got

@@ -7,7 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
-from xmpforge.operators import records
+from xmpforge.operators import records, tags
 from xmpforge.sources.catalog import Catalog
 
 
@@ -44,3 +44,11 @@ def test_targets_and_conditions(spark, catalog, target, condition, want):
     got = records.export_records(catalog, target, condition, with_id=True)
     assert sorted(r.id for r in got.collect()) == list(want)
     assert {t.name for t in spark.catalog.listTables()} == tables
+
+
+@pytest.mark.parametrize("collation, want", [(None, ["A", "B", "a", "b", "b", "é"]), ("UNICODE", ["a", "A", "b", "b", "B", "é"])])
+def test_tag_lists_by_code_point_or_language(spark, collation, want):
+    tag = spark.createDataFrame([(str(i), v) for i, v in enumerate(["b", "B", "é", "a", None, "A", "b"])], "id string, value string")
+    links = tag.selectExpr("'x' as assetsId", "id as tagsId")
+    got = tags.collect_tag_lists(links, tag, collation)
+    assert got.first().TagsList == want and dict(got.dtypes)["TagsList"] == "array<string>"

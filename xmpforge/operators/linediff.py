@@ -21,24 +21,28 @@ def _lines(column: str) -> str:
     return rf"if(length({column}) > 0, split(regexp_replace(make_valid_utf8(string({column})), '\n\\z', ''), '\n'), array())"
 
 
-def matched_lines(pairs: DataFrame) -> DataFrame:
-    """``(path, text, old_no, new_no)`` for each line of ``(path, old, new)``; both numbers are set where it stays.
-
-    Numbers count from 1. Null versions have no lines. ``path`` is distinct.
-    """
+def _shared_lines(pairs: DataFrame) -> DataFrame:
+    """``(path, text, old_no, new_no)``: equal lines of both versions paired in their order, the others alone."""
     sides = pairs.repartition("path").selectExpr(
         "path", f"stack(2, true, {_lines('old')}, false, {_lines('new')}) as (is_old, lines)")
     lines = sides.selectExpr("path", "is_old", "posexplode(lines) as (no, text)")
     among = Window.partitionBy("path", "is_old", "text").orderBy("no")
-    both = (lines.withColumn("among", F.row_number().over(among)).groupBy("path", "text", "among")
+    return (lines.withColumn("among", F.row_number().over(among)).groupBy("path", "text", "among")
             .agg(F.max(F.when(F.col("is_old"), F.col("no") + 1)).alias("old_no"),
-                 F.max(F.when(~F.col("is_old"), F.col("no") + 1)).alias("new_no")))
+                 F.max(F.when(~F.col("is_old"), F.col("no") + 1)).alias("new_no")).drop("among"))
+
+
+def matched_lines(pairs: DataFrame) -> DataFrame:
+    """``(path, text, old_no, new_no)`` for each line of ``(path, old, new)``; both numbers are set where it stays.
+
+    Numbers count from 1. Null versions have no lines. ``path`` is distinct.
+    """
     # In the order of the old version, a line is in order if no earlier one comes later in the new version, or if no
     # later one comes earlier. Either rule alone leaves lines in order; the one that keeps more is taken.
     shared = F.when(F.col("old_no").isNotNull(), F.col("new_no"))
     order = Window.partitionBy("path").orderBy(F.asc_nulls_last("old_no"))
     first, last = Window.unboundedPreceding, Window.unboundedFollowing
-    ordered = both.select("*", (shared >= F.max(shared).over(order.rowsBetween(first, 0))).alias("up"),
+    ordered = _shared_lines(pairs).select("*", (shared >= F.max(shared).over(order.rowsBetween(first, 0))).alias("up"),
                           (shared <= F.min(shared).over(order.rowsBetween(0, last))).alias("down"))
     document = Window.partitionBy("path")
     stays = F.when(F.count_if("up").over(document) >= F.count_if("down").over(document), F.col("up")).otherwise(F.col("down"))
@@ -50,9 +54,12 @@ def matched_lines(pairs: DataFrame) -> DataFrame:
 
 
 def line_counts(pairs: DataFrame) -> DataFrame:
-    """``(path, added, removed)``: how many lines each pair adds and removes; pairs without lines are left out."""
-    return matched_lines(pairs).groupBy("path").agg(F.count_if(F.col("old_no").isNull()).alias("added"),
-                                                    F.count_if(F.col("new_no").isNull()).alias("removed"))
+    """``(path, added, removed)``: how many lines each pair adds and removes; pairs without lines are left out.
+
+    A line that only moves counts as neither.
+    """
+    return _shared_lines(pairs).groupBy("path").agg(F.count_if(F.col("old_no").isNull()).alias("added"),
+                                                   F.count_if(F.col("new_no").isNull()).alias("removed"))
 
 
 def diff_lines(pairs: DataFrame, context: int = CONTEXT) -> DataFrame:

@@ -78,8 +78,8 @@ def _record_fields(rows: DataFrame) -> DataFrame:
         "x_latitude AS GPSLatitude", "x_longitude AS GPSLongitude", "x_rating AS Rating")
 
 
-def export_rows(catalog: Catalog, target: str = "all",
-                condition: str | Column | None = None) -> DataFrame:
+def export_rows(catalog: Catalog, target: str = "all", condition: str | Column | None = None,
+                tag_collation: str | None = None) -> DataFrame:
     """Every selected asset with its record fields, before empty records are dropped.
 
     Columns: ``id``, ``ownerId``, ``sidecarPath``, the nine record fields and
@@ -90,7 +90,7 @@ def export_rows(catalog: Catalog, target: str = "all",
     others = {"asset_exif": catalog.asset_exif, "tag_asset": catalog.tag_asset, "tag": catalog.tag}
     assets = select_assets(catalog.asset, target, condition, others).select(
         "id", "ownerId", "originalPath", "sidecarPath")
-    tags = collect_tag_lists(catalog.tag_asset, catalog.tag).withColumnRenamed("assetsId", "id")
+    tags = collect_tag_lists(catalog.tag_asset, catalog.tag, tag_collation).withColumnRenamed("assetsId", "id")
     exif = _raw_exif(catalog.asset_exif, "id")
     joined = _record_fields(assets.join(exif, "id", "left").join(tags, "id", "left"))
     # Payload presence is decided on the raw columns: a capture time is
@@ -107,16 +107,18 @@ def export_rows(catalog: Catalog, target: str = "all",
 
 
 def export_records(catalog: Catalog, target: str = "all",
-                   condition: str | Column | None = None, with_id: bool = False) -> DataFrame:
+                   condition: str | Column | None = None, with_id: bool = False,
+                   tag_collation: str | None = None) -> DataFrame:
     """The export records: one per selected asset with at least one payload field.
 
     ``target`` is 'all', 'known' (the catalog records a sidecar path) or
     'unknown'; ``condition`` is an optional filter over asset columns, which
     may have subqueries over the catalog's tables. With
-    ``with_id`` the asset id is kept as the first column. Repeated sidecar
+    ``with_id`` the asset id is kept as the first column. ``tag_collation``
+    orders tag lists by language instead of by code point. Repeated sidecar
     paths are kept: two assets sharing a sidecar give two records.
     """
-    rows = export_rows(catalog, target, condition).filter(F.col("has_payload"))
+    rows = export_rows(catalog, target, condition, tag_collation).filter(F.col("has_payload"))
     cols = (["id"] if with_id else []) + record_columns()
     return rows.select(*cols)
 

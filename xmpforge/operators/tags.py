@@ -37,15 +37,19 @@ def link_values(tag_asset: DataFrame, tag: DataFrame) -> DataFrame:
     return tag_asset.select("assetsId", "tagsId").join(tags, "tagsId", "left")
 
 
-def collect_tag_lists(tag_asset: DataFrame, tag: DataFrame) -> DataFrame:
+def collect_tag_lists(tag_asset: DataFrame, tag: DataFrame, collation: str | None = None) -> DataFrame:
     """``(assetsId, TagsList)`` for every asset with a non-null tag value.
 
-    Values keep repeats and sort by code point (binary UTF-8 order). Assets
-    without values get no row, never an empty list.
+    Values keep repeats and sort by code point (binary UTF-8 order), or as
+    the ``collation`` says, such as 'UNICODE' or 'sv'; then the code points
+    order values that it holds equal. Assets without values get no row,
+    never an empty list.
     """
-    values = link_values(tag_asset, tag).filter(F.col("value").isNotNull())
-    return (values.groupBy("assetsId")
-            .agg(F.sort_array(F.collect_list("value")).alias("TagsList")))
+    values = link_values(tag_asset, tag).filter(F.col("value").isNotNull()).groupBy("assetsId")
+    if collation is None:
+        return values.agg(F.sort_array(F.collect_list("value")).alias("TagsList"))
+    keyed = F.collect_list(F.struct(F.collate("value", collation).alias("key"), "value"))
+    return values.agg(F.transform(F.sort_array(keyed), lambda x: x.value).alias("TagsList"))
 
 
 def asset_tag_values(asset: DataFrame, tag_asset: DataFrame, tag: DataFrame) -> DataFrame:

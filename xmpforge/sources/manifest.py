@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
 
-from xmpforge.operators.partitioning import positions
+from xmpforge.operators.partitioning import numbered
 from xmpforge.operators.records import OFFSET_FIELD, RECORD_FIELDS, field
 from xmpforge.session import materialize
 
@@ -60,9 +60,8 @@ def manifest_arrays(records: DataFrame, size: int = DOCUMENT_RECORDS) -> DataFra
     Lines are numbered in the order they come in and every ``size`` of them
     make a document, so a larger library gives more documents, not larger ones.
     """
-    lines = record_json(records).withColumn("_row", F.monotonically_increasing_id())
     shard = F.floor((F.col("position") - 1) / size).cast("int")
-    return (positions(lines, "_row").groupBy(shard.alias("shard"))
+    return (numbered(record_json(records)).groupBy(shard.alias("shard"))
             .agg(F.concat(F.lit("["), F.array_join(F.collect_list("json"), ","), F.lit("]")).alias("json")))
 
 
