@@ -46,3 +46,21 @@ def utf8(column: pa.Array) -> list[bytes]:
     and the blank, which is how all operators here define words.
     """
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
+
+
+class Memo(dict):
+    """What a worker remembers, in two generations: when one is full, only the one before it is forgotten."""
+
+    def __init__(self, size: int):
+        super().__init__()
+        self.size, self.older = size, {}
+
+    def missing(self, keys: set) -> set:
+        """The ``keys`` that have to be worked out; the others are in this generation afterwards."""
+        if len(self) > self.size:
+            self.older = dict(self)
+            self.clear()
+        new = keys - self.keys()
+        again = new & self.older.keys()
+        self.update((key, self.older[key]) for key in again)
+        return new - again

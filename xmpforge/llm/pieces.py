@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import ArrayType, IntegerType
 from sentencepiece import SentencePieceProcessor
 
-from xmpforge.llm.common import text_slices
+from xmpforge.llm.common import Memo, text_slices
 
 # The character that stands for a blank in pieces.
 BLANK = "▁"
@@ -53,8 +53,7 @@ class Pieces:
         self.bytes = [library.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.texts = [self._text(i) for i in range(len(library))]
         self.parts = self._cuts()
-        self.recent: dict[str, bytes] = {}
-        self.older: dict[str, bytes] = {}
+        self.known = Memo(MEMO_PARTS)
 
     def _cuts(self) -> re.Pattern:
         """The parts of a text: cut before blanks, around line breaks and before signs, unless a piece spans the cut."""
@@ -123,12 +122,9 @@ class Pieces:
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as 32-bit integers."""
         cut = [self.parts.findall(text) for text in self.library.normalize(texts)]
-        if len(self.recent) > MEMO_PARTS:
-            self.recent, self.older = {}, self.recent
-        known, older = self.recent, self.older
-        new = set().union(*cut) - known.keys()
-        known.update((part, older[part]) for part in new & older.keys())
-        known.update(self._learn(list(new - older.keys())))
+        known = self.known
+        new = known.missing(set().union(*cut))
+        known.update(self._learn(list(new)))
         encoded = [b"".join(map(known.__getitem__, parts)) for parts in cut]
         for part in new:
             if len(part) > MEMO_CHARACTERS:

@@ -14,8 +14,10 @@ from unicodedata import is_normalized
 
 from tokenizers import Tokenizer
 
-# Words kept per worker process; the memo starts anew beyond it.
-MEMO_WORDS = 600_000
+from xmpforge.llm.common import Memo
+
+# Words, and runs within them, that a worker remembers in each of two generations.
+MEMO_WORDS = 300_000
 # Words of Latin letters, digits and common signs are cut into runs here, and only the library's model
 # is left to apply. Others, as those with an apostrophe or a special token, go through all of it.
 LETTERS = "a-z\u00df-\u00f6\u00f8-\u024f"
@@ -35,31 +37,27 @@ class WordIds:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.memo: dict[bytes | str, bytes] = {}
+        self.words, self.runs = Memo(MEMO_WORDS), Memo(MEMO_WORDS)
 
     def encode(self, texts: list[bytes]) -> list[bytes]:
         # Case is dropped by the tokenizer itself, but decides what a special token is.
         words = [(t if b"<|" in t else t.lower()).split() for t in texts]
-        if len(self.memo) > MEMO_WORDS:
-            self.memo.clear()
-        self._learn({w for ws in words for w in ws if w not in self.memo})
-        return [b"".join(map(self.memo.__getitem__, ws)) for ws in words]
+        self._learn(self.words.missing(set().union(*words)))
+        return [b"".join(map(self.words.__getitem__, ws)) for ws in words]
 
     def _learn(self, new: set[bytes]) -> None:
-        memo, tokenize = self.memo, self.tokenizer.model.tokenize
+        known, tokenize, cut = self.words, self.tokenizer.model.tokenize, {}
         for word in new:
-            text = word.decode()
-            if not PLAIN.fullmatch(text := text.lower()) or not is_normalized("NFC", text):
-                ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
-                memo[word] = array("I", ids).tobytes()
-                continue
-            found = b""
-            for part in RUNS.findall(text):
-                if part not in memo:
-                    shown = part if part.isascii() else part.encode().decode("latin-1").translate(BYTE_CHARACTERS)
-                    memo[part] = array("I", [t.id for t in tokenize(shown)]).tobytes()
-                found += memo[part]
-            memo[word] = found
+            text = word.decode().lower()
+            if PLAIN.fullmatch(text) and (text.isascii() or is_normalized("NFC", text)):
+                cut[word] = RUNS.findall(text)
+            else:
+                known[word] = array("I", self.tokenizer.encode(word.decode(), add_special_tokens=False).ids).tobytes()
+        for run in self.runs.missing(set().union(*cut.values())):
+            shown = run if run.isascii() else run.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+            self.runs[run] = array("I", [t.id for t in tokenize(shown)]).tobytes()
+        for word, runs in cut.items():
+            known[word] = b"".join(map(self.runs.__getitem__, runs))
 
 
 @functools.lru_cache(maxsize=2)
