@@ -27,9 +27,11 @@ from xmpforge.llm.common import Memo, text_slices
 # The character that stands for a blank in pieces.
 BLANK = "▁"
 # Parts remembered per worker, in two generations of this size.
-MEMO_PARTS = 250_000
+MEMO_PARTS = 350_000
 # Longer parts hardly come again.
 MEMO_CHARACTERS = 64
+# Characters up to which an agenda needs no heap.
+SHORT_PART = 24
 # Text bytes encoded and rows decoded at once; the objects made of them take some twenty times as much.
 BATCH_BYTES = 1_000_000
 BATCH_ROWS = 500
@@ -76,8 +78,22 @@ class Pieces:
             return self.library.decode([i]).encode()
         return piece.replace(BLANK, " ").encode()
 
-    def merge(self, text: str) -> list[int]:
-        """The ids of one part."""
+    def _short_symbols(self, text: str) -> list[str]:
+        """The symbols of a part whose agenda is so short that its best pair is found by looking."""
+        place_of, symbols = self.places.get, list(text)
+        agenda = [place_of(a + b, NEVER) for a, b in zip(symbols, symbols[1:])]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            del agenda[i]
+            joined = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            if i:
+                agenda[i - 1] = place_of(symbols[i - 1] + joined, NEVER)
+            if i < len(agenda):
+                agenda[i] = place_of(joined + symbols[i + 1], NEVER)
+        return symbols
+
+    def _long_symbols(self, text: str) -> list[str]:
+        """The symbols of any part; the agenda is a heap."""
         place_of, size = self.places.get, len(text)
         symbols, after, before = list(text), list(range(1, size + 1)), list(range(-1, size))
         # The place of the pair that each symbol forms with the next one.
@@ -101,15 +117,18 @@ class Pieces:
                 pairs[left] = place = place_of(symbols[left] + joined, NEVER)
                 if place < NEVER:
                     heappush(agenda, (place, left))
-        found = []
-        for symbol in filter(None, symbols):
-            if symbol in self.ids:
-                found.append(self.ids[symbol])
-            elif self.bytes[0] in self.odd:  # a vocabulary without bytes
-                found.append(self.library.unk_id())
-            else:
-                found += [self.bytes[b] for b in symbol.encode()]
-        return found
+        return [symbol for symbol in symbols if symbol]
+
+    def merge(self, text: str) -> list[int]:
+        """The ids of one part."""
+        symbols = self._short_symbols(text) if len(text) <= SHORT_PART else self._long_symbols(text)
+        found = list(map(self.ids.get, symbols))
+        if None not in found:
+            return found
+        if self.bytes[0] in self.odd:  # a vocabulary without bytes
+            return [self.library.unk_id() if i is None else i for i in found]
+        return [x for i, symbol in zip(found, symbols)
+                for x in ([self.bytes[b] for b in symbol.encode()] if i is None else [i])]
 
     def _learn(self, new: list[str]) -> dict[str, bytes]:
         merged = [self.merge(part) for part in new]
