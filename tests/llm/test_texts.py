@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import textwrap
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -255,6 +256,19 @@ def test_licence_notices_are_named_and_other_paragraphs_are_not(spark, docs, not
     assert licences.find_licences(nothing, model).count() == 0
 
 
+def test_the_words_that_notices_need_change_no_result(spark, docs):
+    model = licences.train(docs)
+    assert model.needed
+    rows = licences.template_sentences(spark, licences.TEMPLATES | {"other": licences.OTHER_NOTICES + licences.ORDINARY})
+    texts = docs.select("doc_id", "text").union(rows.selectExpr("1000L as doc_id", "paragraph as text"))
+    quick, slow = (sorted(map(str, licences.find_licences(texts, m).collect())) for m in (model, replace(model, needed=())))
+    assert quick == slow
+    short = {"SPDX-License-Identifier: Apache-2.0": "apache", "Licence: MIT": "mit", "Code under GPLv3": "gpl",
+             "CC-BY-SA 3.0": "creative_commons", "Dual-licensed under MIT or Apache-2.0.": "apache"}
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(short)), "doc_id bigint, text string"), model)
+    assert {r.paragraph: r.family for r in found.collect()} == short
+
+
 def test_notices_of_other_licences_have_an_unknown_family(spark, docs):
     notices = ["All rights reserved.", "Released under the ISC License.", "Copyright (c) 2021 Some Company. All rights reserved.",
                "This file is licensed under the terms of the Eclipse Public License v2.0.", "This code is proprietary and confidential."]
