@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from xmpforge.functions.xmp_reader import read_sidecar
 from xmpforge.operators import sidecars
 
-# An invented record and the packet this library writes for it.
+# Coordinates and rating of a public sample record with texts made up for the test, and the packet written for it.
 RECORD = dict(Description="Two cats & a <box>", ImageDescription="Two cats & a <box>",
               DateTimeOriginal="1950:03:04 05:06:07.089+01:00", GPSLatitude=48.85341,
-              GPSLongitude=-2.3488, Rating=4, TagsList=["Animals/Cats", "Home"])
+              GPSLongitude=2.3488, Rating=4, TagsList=["Animals/Cats", "Home"])
 EXPECTED = (
     "<?xpacket begin='\ufeff' id='W5M0MpCehiHzreSzNTczkc9d'?>\n"
     "<x:xmpmeta xmlns:x='adobe:ns:meta/' x:xmptk='xmpforge 0.1'>\n"
@@ -29,7 +29,7 @@ EXPECTED = (
     "\n <rdf:Description rdf:about=''\n  xmlns:exif='http://ns.adobe.com/exif/1.0/'>\n"
     "  <exif:DateTimeOriginal>1950-03-04T05:06:07.089+01:00</exif:DateTimeOriginal>\n"
     "  <exif:GPSLatitude>48,51.2046N</exif:GPSLatitude>\n"
-    "  <exif:GPSLongitude>2,20.928W</exif:GPSLongitude>\n </rdf:Description>\n"
+    "  <exif:GPSLongitude>2,20.928E</exif:GPSLongitude>\n </rdf:Description>\n"
     "\n <rdf:Description rdf:about=''\n  xmlns:photoshop='http://ns.adobe.com/photoshop/1.0/'>\n"
     "  <photoshop:DateCreated>1950-03-04T05:06:07.089+01:00</photoshop:DateCreated>\n"
     " </rdf:Description>\n"
@@ -103,7 +103,7 @@ def test_render_golden(spark):
     assert back["Description"] == RECORD["Description"]
     assert back["TagsList"] == RECORD["TagsList"]
     assert back["DateCreated"] == "1950-03-04T05:06:07.089+01:00"
-    assert back["GPSLongitudeText"] == "2,20.928W"
+    assert back["GPSLongitudeText"] == "2,20.928E"
     assert back["Rating"] == 4
 
 

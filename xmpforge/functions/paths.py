@@ -27,12 +27,6 @@ def rebase_path(path: Column, prefix: str) -> Column:
     return F.concat(F.lit(prefix), path)
 
 
-def strip_prefix(path: Column, prefix: str) -> Column:
-    """Inverse of :func:`rebase_path`; paths without the prefix stay unchanged."""
-    return F.when(path.startswith(prefix),
-                  F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(path)
-
-
 def unsafe_path_reason(path: Column) -> Column:
     """Why a path cannot be written below a store root, or null when it can.
 
