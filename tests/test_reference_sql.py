@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from xmpforge.operators import manifests, reconcile, records, tags
+from xmpforge.operators import manifests, reconcile, records, restore, tags
 from xmpforge.plans import jobs
 from xmpforge.sources import catalog
 from xmpforge.streaming import audit
@@ -22,6 +22,7 @@ CASES = {
     "clean_descriptions": (jobs.clean_descriptions, records.CLEAN_DESCRIPTIONS_SQL),
     "records_without_payload": (jobs.records_without_payload, records.RECORDS_WITHOUT_PAYLOAD_SQL),
     "gps_out_of_range": (jobs.gps_out_of_range, records.GPS_OUT_OF_RANGE_SQL),
+    "fill_missing_gps": (jobs.fill_missing_gps, restore.FILL_MISSING_GPS_SQL),
     "utc_offsets": (jobs.utc_offsets, records.UTC_OFFSETS_SQL),
     "local_capture_times": (jobs.local_capture_times, records.LOCAL_CAPTURE_TIMES_SQL),
     "unresolvable_time_zones": (jobs.unresolvable_time_zones, records.UNRESOLVABLE_TIME_ZONES_SQL),

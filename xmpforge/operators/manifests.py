@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from xmpforge.functions.text import STRIP_CHARS_CLASS
@@ -51,6 +51,33 @@ def compact_manifests(manifest: DataFrame) -> DataFrame:
             .select("SourceFile", *[F.col("r").getField(n).alias(n) for n in COMPARED_FIELDS], "o.source", "o.line_no"))
 
 
+def manifest_history(manifest: DataFrame) -> DataFrame:
+    """The versions of each path's record over the saved runs, one row for each unbroken series of equal records.
+
+    A run is the folder of a ``source``; its last line for a path counts. Runs
+    without the path don't end a version. Columns: ``SourceFile``,
+    ``version`` (from 1), ``first_run``, ``last_run``, ``changed`` (names of
+    the fields that differ from the version before) and the version's fields.
+
+    Lines are first merged to one for each path and run, so a path's window
+    holds no more rows than there are runs.
+    """
+    run, order = F.regexp_extract("source", "(?s)^(.*/)?", 0), F.struct("source", "line_no")
+    rows = (manifest.groupBy("SourceFile", run.alias("run"))
+            .agg(F.max_by(compared_values(), order).alias("r"), F.max("source").alias("source")))
+    by_run = Window.partitionBy("SourceFile").orderBy("source")
+    differing = F.array_compact(F.array(*[
+        F.when(~F.col("r").getField(n).eqNullSafe(F.col("before").getField(n)), F.lit(n)) for n in COMPARED_FIELDS]))
+    compared = (rows.withColumn("before", F.lag("r").over(by_run)).withColumn("place", F.row_number().over(by_run))
+                .withColumn("changed", F.when(F.col("place") > 1, differing).otherwise(F.array().cast("array<string>"))))
+    starts = ((F.col("place") == 1) | (F.size("changed") > 0)).cast("int")
+    return (compared.withColumn("version", F.sum(starts).over(by_run).cast("int"))
+            .groupBy("SourceFile", "version")
+            .agg(F.min_by(F.struct("run", "changed", "r"), "place").alias("first"), F.max_by("run", "place").alias("last_run"))
+            .select("SourceFile", "version", F.col("first.run").alias("first_run"), "last_run", "first.changed",
+                    *[F.col("first.r").getField(n).alias(n) for n in COMPARED_FIELDS]))
+
+
 def latest_catalog_records(records_with_id: DataFrame) -> DataFrame:
     """One export record per SourceFile, the asset with the greatest id winning."""
     return (records_with_id.groupBy("SourceFile")

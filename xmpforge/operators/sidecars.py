@@ -123,6 +123,24 @@ def struct_of_record() -> Column:
     return F.struct(*[clean.get(n, field(n)).alias(n) for n in RECORD_VALUE_FIELDS])
 
 
+def modified_fields(winners: DataFrame, saved: DataFrame, store: DataFrame) -> DataFrame:
+    """``winners`` with only the values that changed since their ``saved`` record, plus their names in ``written``.
+
+    ``saved`` has one record per SourceFile. Paths without a saved record, or
+    without a stored file that holds anything, keep all values. A value that
+    the catalog has lost is null and isn't written.
+    """
+    known = saved.select(F.col("SourceFile").alias("path"), struct_of_record().alias("saved"))
+    filled = store.where("size > 0").select("path", F.lit(True).alias("filled"))
+    rows = winners.join(known, "path", "left").join(filled, "path", "left")
+    names = [F.when(F.col(f"w_{n}").isNotNull() & (F.col("saved").isNull() | F.col("filled").isNull()
+                                                   | ~F.col(f"w_{n}").eqNullSafe(F.col("saved").getField(n))), F.lit(n))
+             for n in RECORD_VALUE_FIELDS]
+    return (rows.withColumn("written", F.array_compact(F.array(*names)))
+            .select("path", "w_order", "written", *[F.when(F.array_contains("written", n), F.col(f"w_{n}")).alias(f"w_{n}")
+                                                    for n in RECORD_VALUE_FIELDS]))
+
+
 def staged_merge(winners: DataFrame, parsed: DataFrame) -> DataFrame:
     """Winners joined with the stored file at their path, with merged values.
 
@@ -176,10 +194,10 @@ def staged_merge(winners: DataFrame, parsed: DataFrame) -> DataFrame:
     ).withColumn("new_sha", F.sha2(F.col("content"), 256))
 
 
-def merged_fields(staged: DataFrame) -> DataFrame:
-    """Per mergeable path, the managed fields the sidecar holds after the merge."""
+def merged_fields(staged: DataFrame, *more: str) -> DataFrame:
+    """Per mergeable path, the managed fields the sidecar holds after the merge, and ``more`` columns before them."""
     return (staged.filter(F.col("status").isin("absent", "empty", "ok"))
-            .select("path", *FIELD_NAMES))
+            .select("path", *more, *FIELD_NAMES))
 
 
 def merge_sidecars(staged: DataFrame) -> DataFrame:

@@ -19,7 +19,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from xmpforge.operators import manifests, reconcile, records, sidecars, tags
+from xmpforge.operators import manifests, reconcile, records, restore, sidecars, tags
 from xmpforge.operators.partitioning import positions
 from xmpforge.operators.selection import live_assets as _live_assets
 from xmpforge.plans import apply, planning
@@ -123,6 +123,17 @@ def gps_out_of_range(spark: SparkSession, root: str) -> DataFrame:
     return records.gps_out_of_range(read_table(spark, root, "asset_exif"))
 
 
+def fill_missing_gps(spark: SparkSession, root: str) -> DataFrame:
+    """Coordinates for assets without any, from the same owner's photo taken nearest in time."""
+    return restore.fill_missing_gps(read_table(spark, root, "asset"), read_table(spark, root, "asset_exif"))
+
+
+def restore_catalog_metadata(spark: SparkSession, root: str) -> DataFrame:
+    """What the stored sidecars say about each live asset, to refill a catalog that has lost it."""
+    fields = sidecars.extract_sidecar_fields(_store(spark, root).where("size > 0"))
+    return restore.restore_catalog_metadata(read_table(spark, root, "asset"), fields)
+
+
 def xmp_dates(spark: SparkSession, root: str) -> DataFrame:
     return records.xmp_dates(_records(spark, root))
 
@@ -327,12 +338,38 @@ def sidecar_table_upsert(spark: SparkSession, root: str, store_root: str | None
     table, which stays as it is. Without a folder, a new store is made below
     the shared folder.
     """
+    store_root = _opened_store(spark, root, store_root)
+    apply.upsert_store_table(_records(spark, root, with_id=True), F.col("id"), store_root, _now())
+    return sidecar_store.read_store_table(spark, store_root)
+
+
+def _opened_store(spark: SparkSession, root: str, store_root: str | None) -> str:
+    """The folder of a table store that has a version."""
     store_root = store_root or shared_work_dir(spark, "sidecar-store")
     if sidecar_store.current_version(store_root) is None:
         sidecar_store.commit_store_table(_store(spark, root), store_root)
-    run_time = dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
-    apply.upsert_store_table(_records(spark, root, with_id=True), F.col("id"), store_root, run_time)
-    return sidecar_store.read_store_table(spark, store_root)
+    return store_root
+
+
+def _now() -> dt.datetime:
+    return dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+
+
+def export_modified_fields(spark: SparkSession, root: str, store_root: str | None = None) -> DataFrame:
+    """Export only fields changed since the last saved manifests, so that values edited in sidecars survive.
+
+    The documents go into the table store below ``store_root``, as in
+    ``sidecar_table_upsert``; files without a changed field stay as they are.
+    Returns what each targeted sidecar holds then, and which fields were ``written``.
+    """
+    store_root = _opened_store(spark, root, store_root)
+    store = sidecar_store.read_store_table(spark, store_root)
+    winners = sidecars.modified_fields(sidecars.path_winners(_records(spark, root, with_id=True), F.col("id")),
+                                       manifests.compact_manifests(_manifest(spark, root)), store)
+    plan = materialize(planning.plan_winners(winners, sidecars.parse_store(store))
+                       .select("path", "written", "status", "action", "content", *sidecars.FIELD_NAMES), "modified-fields")
+    apply.write_planned_rows(plan.where("size(written) > 0"), store_root, _now())
+    return sidecars.merged_fields(plan, "written")
 
 
 # --- manifests -------------------------------------------------------------------------
@@ -374,6 +411,13 @@ def compact_manifests(spark: SparkSession, root: str) -> DataFrame:
     return newest.withColumnRenamed("XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal")
 
 
+def manifest_history(spark: SparkSession, root: str) -> DataFrame:
+    """How each path's exported metadata changed over the saved runs."""
+    history = manifests.manifest_history(_manifest(spark, root))
+    return (history.withColumn("changed", F.transform("changed", lambda n: F.translate(n, ":", "_")))
+            .withColumnRenamed("XMP:OffsetTimeOriginal", "XMP_OffsetTimeOriginal"))
+
+
 def _manifest(spark: SparkSession, root: str) -> DataFrame:
     return manifest_io.read_manifest(read_table(spark, root, "manifest_line"))
 
