@@ -346,3 +346,14 @@ def test_nearest_vectors_match_all_cosines(spark, monkeypatch):
         order = [i for i in np.lexsort((np.arange(600), -near)) if i != q][:5]
         want |= {(q, k, int(i)) for k, i in enumerate(order, 1)}
     assert {(r.query_id, r["rank"], r.vec_id) for r in found} == want
+
+
+def test_nearest_of_copies_few_and_no_vectors(spark):
+    schema = "vec_id bigint, embedding array<double>"
+    copies = [(i, [0.1, 0.7, -0.3]) for i in range(3000)] + [(5000, [0.3, -0.1, 0.2]), (5010, [1e200, 1e200]), (5011, [2e-200, 1e-200])]
+    asked = F.col("vec_id").isin(7, 5000, 5010)
+    found = neighbours.nearest_vectors(spark.createDataFrame(copies + copies[:9], schema), asked).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in found] == [
+        *((7, i) for i in range(5)), *((5000, i) for i in range(5)), (5010, 5011)]
+    assert abs(found[-1].score - 3 / 10 ** 0.5) < 1e-15 and len({r.score for r in found[5:10]}) == 1
+    assert neighbours.nearest_vectors(spark.createDataFrame([], schema), asked).collect() == []

@@ -9,6 +9,7 @@ computed again in double precision.
 from __future__ import annotations
 
 import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from xmpforge.llm.common import save_table
 
-# Queries that are sent to all tasks at once, and rows of a tile.
+# Vectors that a task holds of each side, as doubles, and rows of a tile.
 BLOCK_BYTES = 64_000_000
 TILE = 1024
 
@@ -27,15 +28,16 @@ class Block:
     """Vectors of one length as doubles, and rounded to 8 bits."""
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        # Scaling by the largest component first keeps the sum of squares finite.
-        scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
-        self.unit = scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
-        step = np.abs(self.unit).max(axis=1, keepdims=True) / 127
+        self.ids = ids
+        # Scaling by a power of two changes no digit of a cosine and keeps the sum of squares finite.
+        self.vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+        self.norms = np.linalg.norm(self.vectors, axis=1)
+        unit = self.vectors / self.norms[:, None]
+        step = np.abs(unit).max(axis=1, keepdims=True) / 127
         # Products of 8-bit integers are exact in single precision, in which matrix products are fast.
-        self.codes = np.rint(self.unit / step).astype(np.int8)
+        self.codes = np.rint(unit / step).astype(np.int8)
         self.step = step[:, 0]
-        self.error = np.linalg.norm(self.unit - self.codes * step, axis=1)
+        self.error = np.linalg.norm(unit - self.codes * step, axis=1)
 
 
 def nearest_in_tile(queries: Block, rows: Block, heaps: list[list], k: int) -> None:
@@ -45,15 +47,15 @@ def nearest_in_tile(queries: Block, rows: Block, heaps: list[list], k: int) -> N
     # |q.r - q'.r'| <= |q - q'| |r| + |q'| |r - r'|
     bound = queries.error[:, None] + (1 + queries.error[:, None]) * rows.error + 1e-9
     floor = np.array([h[0][0] if len(h) == k else -np.inf for h in heaps])
-    if near.shape[1] > k:
-        floor = np.maximum(floor, np.partition(near - bound, -k - 1, axis=1)[:, -k - 1])  # one may be the query
-    for q in range(len(heaps)):
-        heap = heaps[q]
-        found = np.flatnonzero(near[q] + bound[q] >= floor[q])
-        cosines = np.einsum("ij,j->i", rows.unit[found], queries.unit[q])
-        for cosine, other in zip(cosines.tolist(), rows.ids[found].tolist()):
-            if other != queries.ids[q]:
-                (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (cosine, -other))
+    for q, heap in enumerate(heaps):
+        others = rows.ids != queries.ids[q]
+        sure = (near[q] - bound[q])[others]
+        least = max(floor[q], np.partition(sure, -k)[-k]) if len(sure) >= k else floor[q]
+        found = np.flatnonzero(others & (near[q] + bound[q] >= least))
+        cosines = np.einsum("ij,j->i", rows.vectors[found], queries.vectors[q]) / (rows.norms[found] * queries.norms[q])
+        best = np.lexsort((rows.ids[found], -cosines))[:k]
+        for cosine, other in zip(cosines[best].tolist(), rows.ids[found][best].tolist()):
+            (heapq.heappush if len(heap) < k else heapq.heappushpop)(heap, (cosine, -other))
 
 
 def _matrix(column: pa.Array) -> np.ndarray:
@@ -79,49 +81,48 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 5, id_column:
     of one length are compared. Repeated rows are one vector; rows that share
     an id are never each other's neighbours, and each such row offers its own.
 
-    Queries are taken in blocks of at most ``BLOCK_BYTES``; each block visits
-    all vectors where they lie, so that only the best of each task move.
+    Queries and rows are dealt to blocks of about ``BLOCK_BYTES`` by a hash.
+    Each block of queries meets each block of rows in a task of its own, and
+    only the best of each meeting move on.
     """
     rows = save_table(usable_vectors(vectors, id_column, vector).distinct(), "vectors")
     asked = rows.where(is_query)
-    sizes = asked.groupBy("size").agg(F.count("*").alias("n")).orderBy("size").collect()
-    found = None
-    for size, n in ((r["size"], r["n"]) for r in sizes):
-        blocks = -(-n * size * 8 // BLOCK_BYTES)
-        same = rows.where(F.col("size") == size).select("vec_id", "v")
-        for block in range(blocks):
-            part = asked.where((F.col("size") == size) & (F.pmod(F.xxhash64("vec_id"), F.lit(blocks)) == block))
-            table = part.select("vec_id", "v").toArrow().combine_chunks()
-            if table.num_rows:
-                best = same.mapInArrow(_best_of_task(rows.sparkSession, table, k), "query_id bigint, vec_id bigint, score double")
-                found = best if found is None else found.union(best)
-    if found is None:
-        found = rows.selectExpr("vec_id as query_id", "vec_id", "0D as score").limit(0)
+    size = F.coalesce(F.sum(F.col("size").cast("bigint")) * 8, F.lit(0)).alias("bytes")
+    down = max(1, math.ceil(asked.agg(size).first().bytes / BLOCK_BYTES))
+    across = max(rows.sparkSession.sparkContext.defaultParallelism, math.ceil(rows.agg(size).first().bytes / BLOCK_BYTES))
+    # The two hashes are of different columns, so that a block of queries isn't a part of one block of rows.
+    blocks = {"down": F.pmod(F.xxhash64("v", "vec_id"), F.lit(down)).cast("int"),
+              "across": F.pmod(F.xxhash64("vec_id", "v"), F.lit(across)).cast("int")}
+
+    def dealt(side: DataFrame, own: str, other: str, others: int):
+        return (side.select("size", "vec_id", "v", blocks[own].alias(own),
+                            F.explode(F.sequence(F.lit(0), F.lit(others - 1))).alias(other)).groupBy("size", "down", "across"))
+
+    found = dealt(asked, "down", "across", across).cogroup(dealt(rows, "across", "down", down)).applyInArrow(
+        _best_of_blocks(k), "query_id bigint, vec_id bigint, score double")
     pairs = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (pairs.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
-def _best_of_task(spark, table: pa.Table, k: int):
-    ids = table.column("vec_id").to_numpy()
-    sent = spark.sparkContext.broadcast((ids, _matrix(table.column("v").chunk(0))))
+def _tiles(table: pa.Table, size: int) -> Iterator[Block]:
+    for batch in table.to_batches(max_chunksize=size):
+        if batch.num_rows:
+            yield Block(batch.column("vec_id").to_numpy(), _matrix(batch.column("v")))
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, vectors = sent.value
-        tiles = [Block(ids[i:i + TILE], vectors[i:i + TILE]) for i in range(0, len(ids), TILE)]
+
+def _best_of_blocks(k: int):
+    def best(asked: pa.Table, rows: pa.Table) -> pa.Table:
+        tiles = list(_tiles(asked, TILE)) if rows.num_rows else []
         heaps = [[[] for _ in tile.ids] for tile in tiles]
-        for batch in batches:
-            for at in range(0, batch.num_rows, 4 * TILE):
-                part = batch.slice(at, 4 * TILE)
-                rows = Block(part.column("vec_id").to_numpy(), _matrix(part.column("v")))
-                for tile, own in zip(tiles, heaps):
-                    nearest_in_tile(tile, rows, own, k)
-        best = [(int(q), -other, cosine) for tile, own in zip(tiles, heaps)
-                for q, heap in zip(tile.ids, own) for cosine, other in heap]
-        if best:
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*best), (pa.int64(), pa.int64(), pa.float64()))],
-                ["query_id", "vec_id", "score"])
-
-    return run
+        for part in _tiles(rows, 4 * TILE) if tiles else ():
+            for tile, own in zip(tiles, heaps):
+                nearest_in_tile(tile, part, own, k)
+        found = [(int(q), -other, cosine) for tile, own in zip(tiles, heaps)
+                 for q, heap in zip(tile.ids, own) for cosine, other in heap]
+        columns = zip(*found) if found else ((), (), ())
+        return pa.table([pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.float64()))],
+                        ["query_id", "vec_id", "score"])
+
+    return best
