@@ -357,3 +357,25 @@ def test_nearest_of_copies_few_and_no_vectors(spark):
         *((7, i) for i in range(5)), *((5000, i) for i in range(5)), (5010, 5011)]
     assert abs(found[-1].score - 3 / 10 ** 0.5) < 1e-15 and len({r.score for r in found[5:10]}) == 1
     assert neighbours.nearest_vectors(spark.createDataFrame([], schema), asked).collect() == []
+
+
+def test_short_passwords_are_masked_and_pictures_are_not(spark):
+    # Made up for the test: passwords, pictures and ordinary words, by other rules than the training rows.
+    draw = random.Random(12)
+    letters = "abcdefghijkmnpqrstuvwxyzABCDEFGHJKLMNPQRSTUVWXYZ23456789"
+
+    def drawn(alphabet, n):
+        return "".join(draw.choices(alphabet, k=n))
+
+    plain = ["required", "optional", "disabled", "unknown", "Returned", "forgotten", "settings.password", "${PASSWORD}", "getSecret()"]
+    kinds = {"short": [f"The password is set: password={drawn(letters, 12)} for now" for _ in range(40)],
+             "signs": [f"login: bob\npassword: {drawn(letters + '!#$%*@', 11)}!\n" for _ in range(40)],
+             "picture": [f'<img src="data:image/png;base64,{drawn(letters + "+/", 300)}==">' for _ in range(40)],
+             "words": [f"Your password: {word} here" for word in plain]}
+    rows = [(kind, text, "web") for kind, texts in kinds.items() for text in texts]
+    found = secrets.mask_secrets(spark.createDataFrame(rows, "kind string, text string, source string"),
+                                 secrets.train(secrets.labelled_findings(spark)))
+    masked = {r.kind: r.n for r in found.groupBy("kind").agg(F.count_if(F.contains("text", F.lit(secrets.MASK))).alias("n")).collect()}
+    assert masked["short"] >= 38 and masked["signs"] >= 38 and masked["picture"] <= 1 and masked["words"] <= 1, masked
+    whole = found.where("kind = 'signs' and contains(text, '[secret]')").select("text").distinct().collect()
+    assert [r.text for r in whole] == ["login: bob\npassword: [secret]\n"]

@@ -15,17 +15,20 @@ from pyspark.sql import functions as F
 MASK = "[secret]"
 
 # Words next to a finding that speak for and against a secret, and words whose letters fill placeholders.
-SECRET_WORDS = "passw|pwd|secret|token|api.?key|access.?key|auth|credential|private|bearer"
+SECRET_WORDS = "passw|pwd|secret|token|api.?key|access.?key|auth(?!or)|credential|private|bearer"
 PUBLIC_WORDS = "sha|commit|hash|checksum|digest|md5|uuid|guid|build|order|card|invoice|isbn|serial|tracking"
 SAMPLE_WORDS = "example|sample|dummy|test|your|placeholder|change.?me|fake|redacted|xxx"
 DICTIONARY = ("example|sample|dummy|test|your|placeholder|change|fake|redacted|xxx|secret|password|token|key|here|"
               "insert|value|access|api|the|and|with|for|this|that|version|release|config|default|user|name|file")
 
 KEY_PREFIXES = "AKIA|ASIA|ghp_|gho_|sk_live_|sk-|xox[bp]-|AIza|glpat-|npm_"
-# 16 or more key characters in a row. Without a digit, they have a key's prefix, letters of both cases, or a secret word before them.
-CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{16})(?:(?=[A-Za-z+/_-]*+[0-9])"
-             rf"|(?={KEY_PREFIXES})|(?=[A-Z+/_-]*+[a-z])(?=[a-z+/_-]*+[A-Z])"
-             rf"|(?<=(?i:{SECRET_WORDS})[^\s=:]{{0,20}}\s?[=:]>?\s?[\x22\x27]?)|(?<=(?i:bearer)\s))"
+ASSIGNMENT = rf"(?<=(?i:{SECRET_WORDS})[^\s=:]{{0,20}}\s?[=:]>?\s?[\x22\x27]?)"
+# What a secret word is given: all between quotes, or up to a blank or separator.
+GIVEN = (rf"(?<=[=:>\s\x22\x27])(?<=[=:]>?\s?[\x22\x27]?){ASSIGNMENT}"
+         r"(?:(?<=[\x22\x27])[^\s\x22\x27]{6,}(?=[\x22\x27])|[^\s\x22\x27<>,;&]{5,}[^\s\x22\x27<>,;&.:])")
+# Elsewhere, 16 or more key characters in a row. Without a digit, they have a key's prefix or letters of both cases.
+CANDIDATE = (rf"{GIVEN}|(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/_-]{{16}})(?:(?=[A-Za-z+/_-]*+[0-9])"
+             rf"|(?={KEY_PREFIXES})|(?=[A-Z+/_-]*+[a-z])(?=[a-z+/_-]*+[A-Z])|(?<=(?i:bearer)\s))"
              r"[A-Za-z0-9+/_-]{16,}+={0,2}")
 
 #: Each feature of a finding ``x`` with ``value``, ``before``, ``after`` and ``path``.
@@ -36,6 +39,10 @@ FEATURES = {
     "digits": "regexp_count(x.value, '[0-9]') / length(x.value)",
     "upper": "regexp_count(x.value, '[A-Z]') / length(x.value)",
     "separators": "regexp_count(x.value, '[-_/]') / length(x.value)",
+    "signs": "regexp_count(x.value, '[^A-Za-z0-9/_.-]') / length(x.value)",
+    "vowels": "regexp_count(lower(x.value), '[aeiou]') / length(x.value)",
+    "code": r"int(x.value rlike '[(){}]|^[$%][A-Za-z_]+$|^[*]+$|^https?:|^[a-z]+([.][A-Za-z_]+)+$')",
+    "encoded_file": r"int(x.before rlike '(base64, ?|[A-Za-z0-9+/]{30}\\s)$')",
     "distinct": "size(array_distinct(split(x.value, ''))) / length(x.value)",
     "key_prefix": f"int(x.value rlike '^({KEY_PREFIXES})')",
     "uuid": "int(lower(x.value) rlike '^[0-9a-f]{8}(-[0-9a-f]{4}){3}-[0-9a-f]{12}$')",
@@ -48,7 +55,7 @@ FEATURES = {
 }
 
 
-def labelled_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
+def labelled_findings(spark: SparkSession, rows: int = 20_000) -> DataFrame:
     """Made-up findings with ``label`` 1 for a secret and 0 for a false alarm.
 
     Every value is drawn by a hash of its row number, so the set is the same
@@ -64,6 +71,7 @@ def labelled_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
     letters = mixed[:52]
     syllables = "'inter', 'nation', 'able', 'count', 'view', 'model', 'ement', 'ation', 'graph', 'under', 'stand', 'ing'"
     draw_word = f"element_at(array({syllables}), int(pmod(xxhash64(id, k, 23), 12)) + 1)"
+    word = f"array_join(transform(sequence(1, 2), k -> {draw_word}), '')"
     size = "int(16 + pmod(xxhash64(id, 7), 30))"
     # Value, words before it, label.
     kinds = [
@@ -88,6 +96,18 @@ def labelled_findings(spark: SparkSession, rows: int = 12_000) -> DataFrame:
         (f"array_join(transform(sequence(1, 2 + n), k -> initcap({draw_word})), element_at(array('', '-', '/', '_'), n))",
          "array('see ', 'call ', 'class: ', 'the ')", 0),
         (f"initcap(array_join(transform(sequence(1, 4 + n), k -> {draw_word}), ''))", "array('', 'and ', 'the ', 'of ')", 0),
+        # Short passwords, drawn or made of a word; then what else follows a secret word, and pictures saved as text.
+        (draw(mixed, "int(8 + pmod(xxhash64(id, 30), 8))", 31), "array('password: ', 'pwd=', 'secret = \"', 'passwd: ')", 1),
+        (draw(mixed + "!@#$%*?+" * 2, "int(8 + pmod(xxhash64(id, 32), 12))", 33), "array('password: ', 'pwd=', 'token = \"', 'passwd: ')", 1),
+        (f"concat(initcap({word}), 1000 + id % 9000, substr('!#?*', n, 1))", "array('password: ', 'pwd=', 'secret = \"', 'passwd: ')", 1),
+        (f"if(n > 2, {word}, initcap({word}))", "array('password: ', 'token: ', 'secret = ', 'auth=')", 0),
+        (f"if(id % 2 = 0, concat('$', '{{', upper({word}), '}}'), "
+         f"concat(element_at(array('$', 'https://', 'config.', 'get'), n), {word}, element_at(array('', '.org/', '.key', '()'), n)))",
+         "array('password: ', 'token=', 'secret = \"', 'api_key: ')", 0),
+        (f"concat({word}, element_at(array('/', '-', '_', '.'), n), {draw_word.replace('(id, k, 23)', '(id, 37)')})",
+         "array('password: ', 'token=', 'secret = \"', 'auth: ')", 0),
+        (draw(mixed + "+/", "int(30 + pmod(xxhash64(id, 34), 400))", 35),
+         f"array('data:image/png;base64,', 'src=\"data:image/jpeg;base64,', 'base64, ', concat({draw(mixed, '40', 36)}, ' '))", 0),
     ]
     value = " ".join(f"when {i} then {v}" for i, (v, _, _) in enumerate(kinds))
     before = " ".join(f"when {i} then {b}" for i, (_, b, _) in enumerate(kinds))
