@@ -8,6 +8,7 @@ import re
 from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from xmpforge.operators import linediff
 
@@ -74,3 +75,13 @@ def test_counts_of_lines_equal_those_of_a_plain_count(pairs, versions):
         old, new = (Counter(_split(v)) for v in version)
         assert got.get(path, (0, 0)) == ((new - old).total(), (old - new).total())
     assert got["moved"] == (0, 0) and "nothing" not in got
+
+
+def test_more_documents_get_more_tasks(spark, pairs, scratch, monkeypatch):
+    pairs.write.parquet(f"{scratch}/pairs")
+    saved = spark.read.parquet(f"{scratch}/pairs")
+    monkeypatch.setattr(linediff, "LINE_BYTES", 100)
+    # A join leaves the documents dealt out by path, in partitions that Spark may merge.
+    joined = saved.select("path", "old").join(saved.select("path", "new"), "path")
+    for found in (linediff.line_counts(joined),):
+        assert found.select(F.spark_partition_id().alias("p")).distinct().count() > 20

@@ -4,7 +4,8 @@ Each version is cut into lines. Lines of both versions that have the same
 text and the same number among equal lines belong together. Of these, a line
 stays if it is in order with the others; the rest counts as removed and added.
 All steps group by document, so documents are spread once and no task needs
-more than its own.
+more than its own. Rows of lines take many times the memory of the saved
+documents, so each task gets few of these.
 """
 
 from __future__ import annotations
@@ -12,8 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from xmpforge.operators.partitioning import task_partitions
+
 # Unchanged lines shown around changed ones.
 CONTEXT = 2
+# Saved bytes whose documents one task cuts into lines.
+LINE_BYTES = 4 << 20
 
 
 def _lines(column: str) -> str:
@@ -21,6 +26,14 @@ def _lines(column: str) -> str:
     return rf"if(length({column}) > 0, split(regexp_replace(make_valid_utf8(string({column})), '\n\\z', ''), '\n'), array())"
 
 
+def _both_versions(pairs: DataFrame) -> DataFrame:
+    """``(path, is_old, no, text)``: the lines of both versions, those of a document in one task."""
+    # One more partition than a join can have: else Spark would keep the join's own partitions and merge them.
+    sides = pairs.repartition(task_partitions(pairs, LINE_BYTES) + 1, "path").selectExpr(
+        "path", f"stack(2, true, {_lines('old')}, false, {_lines('new')}) as (is_old, lines)")
+    return sides.selectExpr("path", "is_old", "posexplode(lines) as (no, text)")
+
+
 def _shared_lines(pairs: DataFrame) -> DataFrame:
     """``(path, text, old_no, new_no)``: equal lines of both versions paired in their order, the others alone."""
     sides = pairs.repartition("path").selectExpr(
@@ -56,10 +69,13 @@ def matched_lines(pairs: DataFrame) -> DataFrame:
 def line_counts(pairs: DataFrame) -> DataFrame:
     """``(path, added, removed)``: how many lines each pair adds and removes; pairs without lines are left out.
 
-    A line that only moves counts as neither.
+    A line that only moves counts as neither, so it is enough to know how
+    often each version has a text.
     """
-    return _shared_lines(pairs).groupBy("path").agg(F.count_if(F.col("old_no").isNull()).alias("added"),
-                                                   F.count_if(F.col("new_no").isNull()).alias("removed"))
+    more = (_both_versions(pairs).groupBy("path", "text")
+            .agg((F.count_if(~F.col("is_old")) - F.count_if("is_old")).alias("more")))
+    return more.groupBy("path").agg(F.sum(F.greatest("more", F.lit(0))).alias("added"),
+                                    F.sum(F.greatest(-F.col("more"), F.lit(0))).alias("removed"))
 
 
 def diff_lines(pairs: DataFrame, context: int = CONTEXT) -> DataFrame:
