@@ -83,5 +83,5 @@ def test_more_documents_get_more_tasks(spark, pairs, scratch, monkeypatch):
     monkeypatch.setattr(linediff, "LINE_BYTES", 100)
     # A join leaves the documents dealt out by path, in partitions that Spark may merge.
     joined = saved.select("path", "old").join(saved.select("path", "new"), "path")
-    for found in (linediff.line_counts(joined),):
+    for found in (linediff.line_counts(joined), linediff.diff_lines(joined)):
         assert found.select(F.spark_partition_id().alias("p")).distinct().count() > 20

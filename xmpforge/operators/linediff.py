@@ -36,9 +36,7 @@ def _both_versions(pairs: DataFrame) -> DataFrame:
 
 def _shared_lines(pairs: DataFrame) -> DataFrame:
     """``(path, text, old_no, new_no)``: equal lines of both versions paired in their order, the others alone."""
-    sides = pairs.repartition("path").selectExpr(
-        "path", f"stack(2, true, {_lines('old')}, false, {_lines('new')}) as (is_old, lines)")
-    lines = sides.selectExpr("path", "is_old", "posexplode(lines) as (no, text)")
+    lines = _both_versions(pairs)
     among = Window.partitionBy("path", "is_old", "text").orderBy("no")
     return (lines.withColumn("among", F.row_number().over(among)).groupBy("path", "text", "among")
             .agg(F.max(F.when(F.col("is_old"), F.col("no") + 1)).alias("old_no"),
