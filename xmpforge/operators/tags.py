@@ -12,7 +12,7 @@ from __future__ import annotations
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.window import Window
@@ -26,6 +26,10 @@ EXACT_BELOW = 100
 # Relative standard deviation of the usage sketch (HyperLogLog++ with 2^14
 # registers, about 0.8% standard error).
 SKETCH_RSD = 0.01
+# Sketches of 13 KB each that one task makes, about.
+TASK_SKETCHES = 2000
+# A tag with so many links is sketched by many tasks.
+HOT_LINKS = 1_000_000
 
 
 def link_values(tag_asset: DataFrame, tag: DataFrame) -> DataFrame:
@@ -119,24 +123,34 @@ def tag_usage(asset: DataFrame, tag_asset: DataFrame, tag: DataFrame) -> DataFra
             .select("id", "value", F.coalesce("assets", F.lit(0)).cast("long").alias("assets")))
 
 
+def _deal_out_tags(links: DataFrame, tags: int) -> DataFrame:
+    """Bring each tag's links together, about ``TASK_SKETCHES`` of the ``tags`` in a task at most."""
+    # More partitions than a join has: else Spark would keep the join's own partitions and merge them.
+    width = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return links.repartition(width + 1 + tags // TASK_SKETCHES, "tagsId")
+
+
 def approx_tag_usage(asset: DataFrame, tag_asset: DataFrame, tag: DataFrame) -> DataFrame:
     """``(id, value, assets)`` like :func:`tag_usage`, with a sketch for big tags.
 
-    Each tag gets a link count and a HyperLogLog++ estimate in one partial
-    aggregation (fixed-size sketches merge map-side, so hot tags do not pile
-    up in one task). Tags with fewer than ``EXACT_BELOW`` links are counted
-    exactly in a second pass restricted to those tags' links.
+    Links are counted first. Tags with fewer than ``EXACT_BELOW`` are counted
+    exactly, the others get a HyperLogLog++ estimate. A sketch takes far more
+    memory than a count, so these tags are dealt out to the tasks; only the
+    few from ``HOT_LINKS`` on are sketched where their links are, and their
+    sketches merged.
     """
-    links = _live_links(asset, tag_asset)
-    per_tag = links.groupBy("tagsId").agg(
-        F.count(F.lit(1)).alias("links"),
-        F.approx_count_distinct("assetsId", SKETCH_RSD).alias("estimate"))
-    small = per_tag.filter(F.col("links") < EXACT_BELOW).select("tagsId")
-    exact = (links.join(small, "tagsId", "left_semi")
-             .groupBy("tagsId").agg(F.countDistinct("assetsId").alias("exact")))
-    est = per_tag.join(exact, "tagsId", "left").select(
-        F.col("tagsId").alias("id"),
-        F.coalesce(F.col("exact"), F.col("estimate")).cast("double").alias("assets"))
+    links = materialize(_live_links(asset, tag_asset), "live-links")
+    counts = materialize(links.groupBy("tagsId").agg(F.count(F.lit(1)).alias("links")), "tag-links")
+    few, hot = F.col("links") < EXACT_BELOW, F.col("links") >= HOT_LINKS
+
+    def links_of(chosen: Column) -> DataFrame:
+        return links.join(counts.filter(chosen).select("tagsId"), "tagsId", "left_semi")
+
+    sketch = F.approx_count_distinct("assetsId", SKETCH_RSD).alias("assets")
+    est = (links_of(few).groupBy("tagsId").agg(F.countDistinct("assetsId").alias("assets"))
+           .union(_deal_out_tags(links_of(~few & ~hot), counts.filter(~few & ~hot).count()).groupBy("tagsId").agg(sketch))
+           .union(links_of(~few & hot).groupBy("tagsId").agg(sketch))
+           .select(F.col("tagsId").alias("id"), F.col("assets").cast("double")))
     return (tag.select("id", "value").join(est, "id", "left")
             .select("id", "value", F.coalesce("assets", F.lit(0.0)).alias("assets")))
 
