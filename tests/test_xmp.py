@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -169,3 +170,12 @@ def test_extract_after_render_returns_the_record(spark, rows):
         assert back["TagsList"] == tags
         assert back["Rating"] == rating
         assert back["GPSLatitude"] == row["GPSLatitude"]
+
+
+def test_few_parsed_documents_are_held_at_once():
+    rows = 3 * sidecars.PARSE_ROWS + 1
+    batch = pa.RecordBatch.from_pydict({"path": [f"/{i}" for i in range(rows)], "size": [0] * rows,
+                                        "content_sha": [""] * rows, "content": [b""] * rows})
+    parsed = list(sidecars._parse_batches([batch]))
+    assert [b.num_rows for b in parsed] == [sidecars.PARSE_ROWS] * 3 + [1]
+    assert [p for b in parsed for p in b.column("path").to_pylist()] == batch.column("path").to_pylist()
