@@ -173,6 +173,14 @@ def test_lexicon_shares_endings_and_finds_only_its_words():
     assert len(lexicon.final) < sum(map(len, entries))
 
 
+def test_the_lexicon_knows_the_words_of_all_documents(spark):
+    # Made up for the test: each document has a word of its own, two have one more.
+    docs = spark.range(12_000).selectExpr("concat('it''s w', translate(string(id), '0123456789', 'abcdefghij')) as text")
+    more = spark.createDataFrame([("rare rare",), (None,), ("rare",)], "text string")
+    words = bpe.frequent_words(docs.union(more), 20_000)
+    assert words[:3] == [" it", "'s", " rare"] and len(words) == 12_003
+
+
 def test_packed_pieces_hold_every_token_once(docs, texts, nothing):
     from tokenizers import Tokenizer
 

@@ -17,12 +17,12 @@ import tempfile
 import uuid
 from array import array
 from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -31,8 +31,6 @@ from pyspark.sql import functions as F
 from xmpforge.llm.common import Memo, text_slices
 
 LEXICON_WORDS = 30_000
-# Documents that the lexicon's words are counted in, about. It only saves work: words outside it are merged.
-LEXICON_DOCUMENTS = 10_000
 # Words longer than this are left to merging.
 LEXICON_BYTES = 64
 # Words of up to so many bytes are merged together, so many at once.
@@ -282,25 +280,27 @@ def _encoder(tokenizer: str, lexicon: str) -> Encoder:
 
 
 def frequent_words(docs: DataFrame, count: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words, blanks before them included; at most ``count``.
+    """The most frequent words of all documents, blanks before them included; at most ``count``.
 
-    They are counted in a sample of about ``LEXICON_DOCUMENTS``.
+    The chunks between blanks are counted first, so that each different one
+    is cut into words once.
     """
-    total = docs.count()
-    if total > LEXICON_DOCUMENTS:
-        docs = docs.sample(LEXICON_DOCUMENTS / total, seed=1)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):
-            chunks = Counter(chain.from_iterable((t or "").split(" ") for t in batch.column("text").to_pylist()))
-            words: Counter[str] = Counter()
-            for chunk, n in chunks.items():
-                for word in WORDS.findall(" " + chunk):
-                    words[word] += n
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(words.keys(), pa.string()), pa.array(words.values(), pa.int64())], ["word", "n"])
-
-    counted = (docs.select("text").mapInArrow(run, "word string, n bigint")
+            found = pc.split_pattern(batch.column("text").drop_null(), " ").flatten().value_counts()
+            yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["chunk", "n"])
+        pa.default_memory_pool().release_unused()  # the process goes on to encode
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words = [WORDS.findall(" " + chunk) for chunk in batch.column("chunk").to_pylist()]
+            times = np.repeat(batch.column("n").to_numpy(), np.fromiter(map(len, words), np.int64, len(words)))
+            yield pa.RecordBatch.from_arrays([pa.array(chain.from_iterable(words), pa.string()), pa.array(times)], ["word", "n"])
+
+    chunks = (docs.select("text").mapInArrow(count_chunks, "chunk string, n bigint")
+              .groupBy("chunk").agg(F.sum("n").alias("n")))
+    counted = (chunks.mapInArrow(cut, "word string, n bigint")
                .where(F.octet_length("word") <= LEXICON_BYTES).groupBy("word").agg(F.sum("n").alias("n")))
     return [r.word for r in counted.orderBy(F.desc("n"), "word").limit(count).collect()]
 
